@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterflow.functions.text import blank_to_null, nfkc
+from meterflow.functions.text import nfkc, unicode_trim
 
 # Live metric vocabulary: ordered substring rules over the trimmed, lower-cased
 # label; the first rule with a hit wins. "t1" / "t2" are Latin, "т1" / "т2" Cyrillic.
@@ -29,20 +29,26 @@ def normalize_metric(col: Column) -> Column:
     Blank gives NULL. ``Температура подачи`` is SUPPLY because the rules are
     substring matches in a fixed order.
     """
-    m = F.lower(blank_to_null(col))
-    out = None
-    for metric, needles in METRIC_RULES:
+    # The cleaned label holds no conditional, and all rule tests sit in one
+    # array evaluated unconditionally, so the label is computed once per row
+    # (common subexpression); the first hit picks the metric.
+    m = F.lower(unicode_trim(col))
+    hits = []
+    for _metric, needles in METRIC_RULES:
         hit = None
         for n in needles:
             c = m.contains(n)
             hit = c if hit is None else (hit | c)
-        out = F.when(hit, F.lit(metric)) if out is None else out.when(hit, F.lit(metric))
-    fallback = F.upper(F.regexp_replace(m, r"(?U)\s+", "_"))
-    return F.when(m.isNotNull(), out.otherwise(fallback))
+        hits.append(hit)
+    rule = F.array_position(F.array(*hits), True).cast("int")
+    metrics = F.array(*(F.lit(metric) for metric, _ in METRIC_RULES))
+    fallback = F.nullif(F.upper(F.regexp_replace(m, r"(?U)\s+", "_")), F.lit(""))
+    return F.coalesce(F.get(metrics, rule - 1), fallback)
 
 
 def _code_text(col: Column) -> Column:
-    return F.regexp_replace(nfkc(blank_to_null(col)), _NON_WORD, "_")
+    # Blank text normalizes to '' and is turned into NULL by the callers.
+    return F.regexp_replace(nfkc(unicode_trim(col)), _NON_WORD, "_")
 
 
 def normalize_entity_code(col: Column) -> Column:
@@ -51,9 +57,9 @@ def normalize_entity_code(col: Column) -> Column:
     Trim, blank -> NULL, NFKC, each run of characters that are not letters,
     digits or ``_`` -> one ``_``, upper case: ``Дом №5`` -> ``ДОМ_NO5``.
     """
-    return F.upper(_code_text(col))
+    return F.nullif(F.upper(_code_text(col)), F.lit(""))
 
 
 def normalize_meter_code(col: Column) -> Column:
     """Meter label -> lower-case code, otherwise as :func:`normalize_entity_code`."""
-    return F.lower(_code_text(col))
+    return F.nullif(F.lower(_code_text(col)), F.lit(""))

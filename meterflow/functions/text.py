@@ -2,7 +2,7 @@
 
 Python's ``str.strip`` removes every Unicode white-space character plus the
 ASCII separators 0x1C-0x1F; Spark's ``trim`` removes only spaces, so trimming
-is a regular expression. Spark has no NFKC normalization: text that may change
+uses ``btrim`` with that character set. Spark has no NFKC normalization: text that may change
 under NFKC is sent to a vectorized pandas UDF, all other text stays in the JVM.
 """
 
@@ -12,9 +12,15 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-
-_WS = r"[\s\x1c-\x1f]"
-_TRIM = rf"(?U)^{_WS}+|{_WS}+$"
+from pyspark.sql.types import StringType
+
+# Every character Python's str.isspace accepts: ASCII white space, the
+# separators 0x1C-0x1F, NEL, no-break space and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Characters that NFKC leaves unchanged, so text made only of them needs no
 # Python: printable ASCII, tab / CR / LF, the basic Cyrillic alphabet with Ё and
@@ -27,7 +33,7 @@ _NFKC_UNSAFE = (
 
 def unicode_trim(col: Column) -> Column:
     """Strip leading and trailing Unicode white space, as ``str.strip`` does."""
-    return F.regexp_replace(col, _TRIM, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def blank_to_null(col: Column) -> Column:
@@ -36,7 +42,7 @@ def blank_to_null(col: Column) -> Column:
     return F.when(t != "", t)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfkc_python(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC")
 
@@ -50,6 +56,4 @@ def nfkc(col: Column) -> Column:
     """
     unsafe = col.rlike(_NFKC_UNSAFE)
     native = F.replace(col, F.lit("№"), F.lit("No"))
-    return F.when(col.isNull(), F.lit(None).cast("string")).when(
-        unsafe, _nfkc_python(F.when(unsafe, col))
-    ).otherwise(native)
+    return F.coalesce(_nfkc_python(F.when(unsafe, col)), native)

@@ -86,6 +86,13 @@ def role_cells(raw: DataFrame) -> DataFrame:
     return rows.select("file_path", "row_num", "headers", *(role_cell(r).alias(f"raw_{r}") for r in ROLES))
 
 
+def _trimmed_cells(cells: DataFrame) -> DataFrame:
+    """Role cells trimmed once, in their own projection, before parsing."""
+    return cells.select(
+        "file_path", "row_num", "raw_unit", *(unicode_trim(F.col(f"raw_{r}")).alias(f"raw_{r}") for r in ROLES if r != "unit")
+    )
+
+
 def building_default(name: Column) -> Column:
     low = F.lower(name)
     return (
@@ -116,7 +123,7 @@ def fill_identity(files: DataFrame) -> DataFrame:
 def parse_cells(cells: DataFrame) -> DataFrame:
     """Role cells -> parsed, normalized reading columns with file-name defaults."""
     raw_unit = F.col("raw_unit")
-    parsed = cells.select(
+    parsed = _trimmed_cells(cells).select(
         "file_path",
         file_name(F.col("file_path")).alias("source_file"),
         "row_num",

@@ -57,3 +57,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions (default:
+    the session's parallelism) when its scan yields fewer.
+
+    Small inputs stored as one Parquet row group scan as a single partition;
+    spreading them lets the CPU-heavy per-row parsing use every core. Large
+    inputs already scan as many splits and are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from meterflow.session import spread
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, is_csv, is_eligible
 
 RAW_ROW_SCHEMA = StructType(
@@ -108,4 +109,6 @@ def scan_csv_exports(drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT) -> Da
     files = drop_files.where(is_eligible(F.col("file_path"), root) & is_csv(F.col("file_path"))).select(
         "file_path", "content"
     )
+    if not files.isStreaming:
+        files = spread(files)
     return files.mapInPandas(_decode_batches, RAW_ROW_SCHEMA)

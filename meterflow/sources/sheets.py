@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.session import spread
 from meterflow.sources.csv_scan import scan_csv_exports
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, WORKBOOK_SUFFIXES, has_suffix, is_eligible
 
@@ -29,4 +30,7 @@ def scan_workbooks(meter_sheets: DataFrame, root: str = DEFAULT_DROP_ROOT) -> Da
 
 def raw_rows(meter_sheets: DataFrame, drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT) -> DataFrame:
     """Workbook rows and decoded CSV rows of every eligible file, in one DataFrame."""
-    return scan_workbooks(meter_sheets, root).unionByName(scan_csv_exports(drop_files, root))
+    sheets = scan_workbooks(meter_sheets, root)
+    if not sheets.isStreaming:
+        sheets = spread(sheets)
+    return sheets.unionByName(scan_csv_exports(drop_files, root))
