@@ -274,8 +274,8 @@ def reprocess_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scalar functions over the raw cells --------------------------------------
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role cells of the workbook rows."""
-    return parse.role_cells(_scan_workbooks(_inputs(spark, data_dir).meter_sheets))
+    """Role cells of every decoded workbook data row."""
+    return parse.role_cells(_inputs(spark, data_dir).meter_sheets)
 
 
 def _all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +330,7 @@ def canonicalize_metric_unit_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def fill_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = _scan_workbooks(_inputs(spark, data_dir).meter_sheets).select("file_path").distinct()
+    files = _inputs(spark, data_dir).meter_sheets.select("file_path").distinct()
     return parse.fill_identity(files)
 
 
@@ -534,3 +534,128 @@ def stream_staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterflow.streaming.incremental import stream_staged_readings as run
 
     return run(spark, _inputs(spark, data_dir), new_run_dir(spark, "staging-stream"))
+
+
+# --- reference SQL (DuckDB, over the input tables registered as views) -----------
+
+def _sql_role_position(role: str) -> str:
+    """SQL for the 1-based column of ``role`` in ``headers`` (NULL if none)."""
+    tests = [
+        f"nullif(list_position(list_transform(headers, lambda h: coalesce(contains(lower(h), '{k}'), false)), true), 0)"
+        for k in parse.ROLE_KEYWORDS[role]
+    ]
+    return "coalesce(" + ", ".join(tests) + ")"
+
+
+def _sql_cells() -> str:
+    """SQL of the data rows of ``meter_sheets`` with the raw text of each role."""
+    cols = ", ".join(f"cells[{_sql_role_position(r)}] AS raw_{r}" for r in parse.ROLES)
+    return f"SELECT file_path, row_num, {cols} FROM meter_sheets WHERE row_num IS NOT NULL"
+
+
+def _sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+RESOLVE_COLUMNS_SQL = (
+    "SELECT file_path, "
+    + ", ".join(f"{_sql_role_position(r)} AS {r}_col" for r in parse.ROLES)
+    + " FROM (SELECT DISTINCT file_path, headers FROM meter_sheets WHERE headers IS NOT NULL)"
+)
+
+PARSE_NUMBER_SQL = f"""
+WITH c AS ({_sql_cells()}), t AS (SELECT *, replace({_sql_trim('raw_value')}, ',', '.') AS v FROM c)
+SELECT file_path, row_num, raw_value AS raw,
+       CASE WHEN lower({_sql_trim('raw_value')}) IN ('', 'na', 'n/a', '#n/a', 'null', 'nan') THEN NULL
+            WHEN regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(v AS DOUBLE)
+       END AS value
+FROM t
+"""
+
+NORMALIZE_METRIC_SQL = f"""
+WITH m AS (SELECT DISTINCT raw_metric FROM ({_sql_cells()})),
+     l AS (SELECT raw_metric, lower({_sql_trim('raw_metric')}) AS x FROM m)
+SELECT raw_metric,
+  CASE WHEN x IS NULL OR x = '' THEN NULL
+       WHEN contains(x, 'подач') OR contains(x, 'supply') THEN 'SUPPLY'
+       WHEN contains(x, 'обрат') OR contains(x, 'return') THEN 'RETURN'
+       WHEN contains(x, 'расход') OR contains(x, 'consumption') OR contains(x, 'за период')
+            OR contains(x, 'потреблен') THEN 'CONSUMPTION'
+       WHEN contains(x, 't1') OR contains(x, 'т1') THEN 'T1'
+       WHEN contains(x, 't2') OR contains(x, 'т2') THEN 'T2'
+       WHEN contains(x, 'pump') OR contains(x, 'насос') OR contains(x, 'runtime') THEN 'PUMP_RUNTIME_HOURS'
+       ELSE upper(regexp_replace(x, '\\s+', '_', 'g'))
+  END AS metric
+FROM l
+"""
+
+
+def _sql_unit_case(key: str, raw: str) -> str:
+    from meterflow.functions.units import UNIT_ALIASES
+
+    whens = " ".join(
+        "WHEN {k} IN ({a}) THEN '{u}'".format(k=key, a=", ".join(f"'{x}'" for x in aliases), u=unit)
+        for unit, aliases in UNIT_ALIASES.items()
+    )
+    return f"CASE {whens} ELSE coalesce({_sql_trim(raw)}, '') END"
+
+
+NORMALIZE_UNIT_SQL = f"""
+WITH u AS (SELECT DISTINCT raw_unit FROM ({_sql_cells()})),
+     k AS (SELECT raw_unit, replace(replace(lower({_sql_trim('raw_unit')}), ' ', ''), chr(9), '') AS key FROM u)
+SELECT raw_unit, {_sql_unit_case('key', 'raw_unit')} AS unit FROM k
+"""
+
+FILL_IDENTITY_SQL = """
+WITH f AS (SELECT DISTINCT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM meter_sheets),
+     b AS (SELECT *, CASE WHEN contains(lower(name), 'хвс') THEN 'BUILDING_XVS'
+                          WHEN contains(lower(name), 'гвс') THEN 'BUILDING_GVS' ELSE 'UNKNOWN' END AS bd FROM f)
+SELECT file_path, bd AS building_default, bd || '_ITP' AS itp_default,
+       replace(replace(name, '.xlsx', ''), '.xls', '') AS meter_default, 'CONSUMPTION' AS metric_default
+FROM b
+"""
+
+_ELIGIBLE_SQL = """regexp_full_match(file_path, '/data/raw/[^/]+/[^/]+')
+  AND (lower(file_path) LIKE '%.xlsx' OR lower(file_path) LIKE '%.xls' OR lower(file_path) LIKE '%.csv')
+  AND NOT starts_with(regexp_extract(file_path, '([^/]*)$', 1), '~$')"""
+
+DISCOVER_FILES_SQL = f"""
+SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS file_name
+FROM drop_files WHERE {_ELIGIBLE_SQL}
+ORDER BY file_path
+"""
+
+GLOB_FILES_SQL = """
+WITH f AS (SELECT file_path, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM drop_files
+           WHERE regexp_full_match(file_path, '/data/raw/[^/]+/[^/]+'))
+SELECT file_path, '*.xlsx' AS pattern FROM f WHERE name LIKE '%.xlsx'
+UNION ALL SELECT file_path, '*.csv' FROM f WHERE name LIKE '%.csv'
+UNION ALL SELECT file_path, 'ведомость*' FROM f WHERE name LIKE 'ведомость%'
+"""
+
+FINGERPRINT_FILES_SQL = "SELECT file_path, sha256(content) AS sha256 FROM drop_files WHERE content IS NOT NULL"
+
+DUPLICATE_UPLOAD_FILES_SQL = """
+SELECT sha256(content) AS sha256, count(*) AS files, min(file_path) AS first_path, max(file_path) AS last_path
+FROM drop_files WHERE content IS NOT NULL AND octet_length(content) > 0
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+REGISTRY_DISTRICT_CONFLICTS_SQL = f"""
+SELECT unom, count(DISTINCT lower({_sql_trim('district')})) AS districts, count(*) AS records
+FROM building_registry WHERE unom IS NOT NULL
+GROUP BY unom HAVING count(DISTINCT lower({_sql_trim('district')})) >= 2
+"""
+
+REFERENCE_SQL = {
+    "resolve_columns": RESOLVE_COLUMNS_SQL,
+    "parse_number": PARSE_NUMBER_SQL,
+    "normalize_metric": NORMALIZE_METRIC_SQL,
+    "normalize_unit": NORMALIZE_UNIT_SQL,
+    "fill_identity": FILL_IDENTITY_SQL,
+    "discover_files": DISCOVER_FILES_SQL,
+    "glob_files": GLOB_FILES_SQL,
+    "fingerprint_files": FINGERPRINT_FILES_SQL,
+    "duplicate_upload_files": DUPLICATE_UPLOAD_FILES_SQL,
+    "registry_district_conflicts": REGISTRY_DISTRICT_CONFLICTS_SQL,
+}
