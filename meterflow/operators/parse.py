@@ -46,34 +46,57 @@ def _joined_headers(headers: Column) -> Column:
 
 
 def header_position(joined: Column, keyword: str) -> Column:
-    """1-based position of the leftmost header containing ``keyword``, else NULL.
+    """1-based position of the leftmost header containing ``keyword``, 0 if none.
 
     ``joined`` is the lower-cased header row joined by a separator that no
     keyword contains; the position is one plus the separators before the
-    first hit. Plain string functions keep this inside generated code.
+    first hit. The expression has no conditional branch, so a shared
+    ``joined`` is computed once per row.
     """
     prefix = F.substring_index(joined, keyword, 1)
     seps = F.length(prefix) - F.length(F.replace(prefix, F.lit(_SEP), F.lit("")))
-    return F.when(joined.contains(keyword), (seps + 1).cast("int"))
+    found = (F.instr(joined, keyword) > 0).cast("int")
+    return (found * (seps + 1)).cast("int")
 
 
 def role_position(joined: Column, role: str) -> Column:
-    return F.coalesce(*(header_position(joined, k) for k in ROLE_KEYWORDS[role]))
+    """Column of the first keyword of ``role`` that occurs in any header, NULL if none."""
+    positions = [header_position(joined, k) for k in ROLE_KEYWORDS[role]]
+    first = F.array_position(F.array(*(p > 0 for p in positions)), True).cast("int")
+    return F.get(F.array(*positions), first - 1)
 
 
-def with_role_positions(raw: DataFrame) -> DataFrame:
+# Header layouts resolved once and broadcast when there are at most this many.
+MAX_BROADCAST_LAYOUTS = 100_000
+
+
+def _positions_per_row(raw: DataFrame) -> DataFrame:
+    joined = _joined_headers(F.col("headers"))
+    return raw.select("*", *(role_position(joined, r).alias(f"{r}_col") for r in ROLES))
+
+
+def with_role_positions(raw: DataFrame, max_layouts: int = MAX_BROADCAST_LAYOUTS) -> DataFrame:
     """Adds ``<role>_col``: the 1-based column of each role, NULL if none.
 
-    The joined header row is its own projection so it is computed once per row.
+    All rows of a file share its header row and files share a few layouts,
+    so roles are resolved once per distinct header row and the small result
+    is broadcast to the rows. The number of layouts is counted first; above
+    ``max_layouts`` (or on a stream) roles are resolved per row instead.
     """
-    hdr = raw.select("*", _joined_headers(F.col("headers")).alias("_hdr"))
-    return hdr.select(*raw.columns, *(role_position(F.col("_hdr"), r).alias(f"{r}_col") for r in ROLES))
+    if raw.isStreaming or max_layouts <= 0:
+        return _positions_per_row(raw)
+    layouts = raw.where(F.col("headers").isNotNull()).select("headers").distinct()
+    if layouts.count() > max_layouts:
+        return _positions_per_row(raw)
+    resolved = _positions_per_row(layouts)
+    cols = raw.columns
+    return raw.join(F.broadcast(resolved), "headers", "left").select(*cols, *(f"{r}_col" for r in ROLES))
 
 
 def resolve_columns(raw: DataFrame) -> DataFrame:
     """One row per file with headers: the 1-based column of each role, NULL if none."""
     files = raw.where(F.col("headers").isNotNull()).select("file_path", "headers").dropDuplicates(["file_path"])
-    return with_role_positions(files).drop("headers")
+    return _positions_per_row(files).drop("headers")
 
 
 def role_cell(role: str) -> Column:
@@ -83,7 +106,7 @@ def role_cell(role: str) -> Column:
 def role_cells(raw: DataFrame) -> DataFrame:
     """Data rows with the raw text of each role: ``raw_<role>`` columns."""
     rows = with_role_positions(raw.where(F.col("row_num").isNotNull()))
-    return rows.select("file_path", "row_num", "headers", *(role_cell(r).alias(f"raw_{r}") for r in ROLES))
+    return rows.select("file_path", "row_num", *(role_cell(r).alias(f"raw_{r}") for r in ROLES))
 
 
 def _trimmed_cells(cells: DataFrame) -> DataFrame:

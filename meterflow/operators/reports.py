@@ -16,7 +16,7 @@ from meterflow.functions.units import canonicalize_metric_unit, normalize_unit
 from meterflow.operators.balances import BALANCE_METRICS, daily_from_hourly
 from meterflow.operators.core import BATCH_ORDER, first_by_key
 from meterflow.operators.features import calendar_attributes
-from meterflow.operators.parse import ROLES, with_role_positions
+from meterflow.operators.parse import _positions_per_row
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, folder_day
 
 # Physical bounds of the live metrics (inclusive): temperatures, and metrics
@@ -39,7 +39,7 @@ def header_layout_census(raw: DataFrame) -> DataFrame:
     layouts = per_file.groupBy("headers").agg(
         F.count("*").alias("files"), F.sum("n").cast("long").alias("data_rows")
     )
-    resolved = with_role_positions(layouts)
+    resolved = _positions_per_row(layouts)
     return resolved.select(
         "headers",
         "files",

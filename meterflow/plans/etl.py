@@ -38,7 +38,7 @@ def parse_normalize_loads(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame | N
     else:
         load_ids = load_ids.join(wh.read("load_registry").select("load_id"), "load_id", "left_semi")
     load_ids = cut_lineage(load_ids.select("load_id").distinct())
-    rows = cut_lineage(_staged_rows(pipe, load_ids))
+    rows = _staged_rows(pipe, load_ids)
     wh.replace_loads("staged", rows, load_ids)
     wh.replace_loads("quarantine", rows.where(F.col("quality") == "bad"), load_ids)
     return load_ids
@@ -67,7 +67,7 @@ def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER) -> Da
     m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order))
     wh.append("meters", m)
     f = cut_lineage(core.append_new_measurements(wh.read("measurements"), staged, order))
-    wh.append("measurements", f, ("day",))
+    wh.append("measurements", f.hint("rebalance", "day"), ("day",))
     return f
 
 

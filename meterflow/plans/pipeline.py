@@ -84,7 +84,7 @@ class Pipeline:
     # sources and registry
     @cached_property
     def raw(self) -> DataFrame:
-        return raw_rows(self.meter_sheets, self.drop_files, self.root)
+        return raw_rows(self.meter_sheets, self.drop_files, self.root, materialize_csv=self.materialize)
 
     @cached_property
     def listing(self) -> DataFrame:

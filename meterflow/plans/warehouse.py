@@ -67,13 +67,13 @@ class Warehouse:
         fresh = fresh.withColumn(LOAD_BUCKET, self.bucket_of(F.col("load_id")))
         existing = self.read(name)
         if existing is None:
-            self.overwrite(name, fresh, (LOAD_BUCKET,))
+            self.overwrite(name, fresh.hint("rebalance", LOAD_BUCKET), (LOAD_BUCKET,))
             return
         touched = ids.select(LOAD_BUCKET).distinct()
         kept = existing.join(touched, LOAD_BUCKET, "left_semi").join(ids.select("load_id"), "load_id", "left_anti")
         content = cut_lineage(kept.unionByName(fresh.select(*existing.columns)))
         (
-            content.write.mode("overwrite")
+            content.hint("rebalance", LOAD_BUCKET).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_BUCKET)
             .parquet(self.path(name))

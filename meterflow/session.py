@@ -47,12 +47,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably in the checkpoint dir and cut its lineage.
+    """Materialize ``df`` as Parquet in the shared folder and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The written table survives the loss of executors (unlike a local
+    checkpoint), is read column-pruned by later stages and cuts the lineage,
+    so retries and later branches never recompute the work behind it.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

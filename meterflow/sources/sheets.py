@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import spread
+from meterflow.session import cut_lineage, spread
 from meterflow.sources.csv_scan import scan_csv_exports
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, WORKBOOK_SUFFIXES, has_suffix, is_eligible
 
@@ -28,9 +28,18 @@ def scan_workbooks(meter_sheets: DataFrame, root: str = DEFAULT_DROP_ROOT) -> Da
     return meter_sheets.where(is_eligible(path, root) & has_suffix(path, WORKBOOK_SUFFIXES)).select(*RAW_COLUMNS)
 
 
-def raw_rows(meter_sheets: DataFrame, drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT) -> DataFrame:
-    """Workbook rows and decoded CSV rows of every eligible file, in one DataFrame."""
+def raw_rows(
+    meter_sheets: DataFrame, drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT, materialize_csv: bool = False
+) -> DataFrame:
+    """Workbook rows and decoded CSV rows of every eligible file, in one DataFrame.
+
+    With ``materialize_csv`` the decoded CSV rows are written once to the
+    shared folder, so the several passes over raw rows decode each file once.
+    """
     sheets = scan_workbooks(meter_sheets, root)
+    csv_rows = scan_csv_exports(drop_files, root)
     if not sheets.isStreaming:
         sheets = spread(sheets)
-    return sheets.unionByName(scan_csv_exports(drop_files, root))
+    if materialize_csv and not csv_rows.isStreaming:
+        csv_rows = cut_lineage(csv_rows)
+    return sheets.unionByName(csv_rows)
