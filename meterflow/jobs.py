@@ -506,6 +506,11 @@ def registry_district_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return _district_conflicts(_inputs(spark, data_dir).building_registry)
 
 
+def meter_counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drops of cumulative counters (pump runtime hours) between consecutive facts of a meter."""
+    return reports.counter_resets(_pipeline(spark, data_dir).facts_attr)
+
+
 def cold_hot_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cold_hot_mismatch(_pipeline(spark, data_dir).facts_attr)
 

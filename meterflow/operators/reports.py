@@ -357,3 +357,24 @@ def cold_hot_mismatch(facts_attr: DataFrame, threshold: float = 0.10) -> DataFra
         .where(F.col("rel_diff") > threshold)
         .select(F.col("key").alias("itp_key"), "day", "cold_consumption", "hot_consumption", "rel_diff")
     )
+
+
+COUNTER_METRICS = ("PUMP_RUNTIME_HOURS",)
+
+
+def counter_resets(facts_attr: DataFrame, metrics=COUNTER_METRICS, min_drop: float = 0.0) -> DataFrame:
+    """Facts of cumulative-counter meters whose value is lower than the meter's
+    previous fact: ``meter_code, building_code, prev_ts, ts, prev_value, value, drop``.
+
+    A counter that only grows (pump runtime hours) dropping means it was
+    replaced, reset or misread. The window is partitioned by meter, whose rows
+    are bounded by its hours in the covered span.
+    """
+    w = Window.partitionBy("meter_code").orderBy("ts")
+    counters = facts_attr.where(F.col("metric").isin(*metrics)).select("meter_code", "building_code", "ts", "value")
+    with_prev = counters.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_value", F.lag("value").over(w))
+    return (
+        with_prev.where(F.col("prev_value").isNotNull() & (F.col("prev_value") - F.col("value") > min_drop))
+        .withColumn("drop", F.col("prev_value") - F.col("value"))
+        .select("meter_code", "building_code", "prev_ts", "ts", "prev_value", "value", "drop")
+    )

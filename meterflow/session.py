@@ -70,7 +70,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     spreading them lets the CPU-heavy per-row parsing use every core. Large
     inputs already scan as many splits and are returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's partitioning.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
