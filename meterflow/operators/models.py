@@ -1,7 +1,7 @@
 """Learned jobs: hourly supply forecasts and incident risk scores.
 
-Both train on Spark: the forecast is a robust seasonal profile computed with
-grouped exact medians; the risk model is an MLlib logistic regression over
+Both train on Spark: the forecast is a robust per-building level (trimmed
+mean of recent hours); the risk model is an MLlib logistic regression over
 per-building standardized balance features, labelled from dispatcher marks.
 """
 
@@ -12,46 +12,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterflow.functions.codes import normalize_entity_code
+from meterflow.session import cut_lineage
+
+
+def _trimmed_mean(df: DataFrame, name: str, lo: float, hi: float) -> DataFrame:
+    """Per building: mean supply over the values between its ``lo`` and ``hi`` quantiles."""
+    q = df.groupBy("building_code").agg(
+        F.percentile("supply", lo).alias("_lo"), F.percentile("supply", hi).alias("_hi")
+    )
+    kept = df.join(q, "building_code").where(F.col("supply").between(F.col("_lo"), F.col("_hi")))
+    return kept.groupBy("building_code").agg(F.avg("supply").alias(name))
 
 
 def forecast_hourly_supply(
-    hourly: DataFrame, horizon_start: str, horizon_end: str, min_days: int = 14, weeks: int = 4
+    hourly: DataFrame, horizon_start: str, horizon_end: str, min_days: int = 14, recent_days: int = 28,
+    trim: tuple = (0.05, 0.95),
 ) -> DataFrame:
     """Hourly supply forecast per building for ``[horizon_start, horizon_end]``.
 
     Trained on rows before ``horizon_start``; only buildings with at least
-    ``min_days`` distinct training days are forecast. The forecast for an hour
-    is the median supply of the same weekday and hour over the last ``weeks``
-    weeks of training, falling back to the median for the hour of day over the
-    same window, then to the building's median, then 0.
+    ``min_days`` distinct training days are forecast. A building's supply
+    switches between levels depending on which of its meters report, so the
+    forecast is a level, not a profile: the trimmed mean (values between the
+    ``trim`` quantiles, which drops sensor spikes) of the last ``recent_days``
+    days, falling back to the trimmed mean of all training rows, then 0.
+    Quantiles are exact per building; a building's rows are bounded by its
+    hours in the training span.
     """
     start = F.to_timestamp(F.lit(horizon_start))
     end = F.to_timestamp(F.lit(horizon_end))
-    train = hourly.where(F.col("hour") < start)
+    train = hourly.where(F.col("hour") < start).select("building_code", "hour", "supply")
     eligible = (
         train.groupBy("building_code")
         .agg(F.count_distinct(F.to_date("hour")).alias("days"))
         .where(F.col("days") >= min_days)
         .select("building_code")
     )
-    recent = train.where(F.col("hour") >= start - F.expr(f"INTERVAL {7 * weeks} DAYS")).select(
-        "building_code", F.weekday("hour").alias("dow"), F.hour("hour").alias("hod"), "supply"
-    )
-    by_slot = recent.groupBy("building_code", "dow", "hod").agg(F.percentile("supply", 0.5).alias("f_slot"))
-    by_hod = recent.groupBy("building_code", "hod").agg(F.percentile("supply", 0.5).alias("f_hod"))
-    by_building = train.groupBy("building_code").agg(F.percentile("supply", 0.5).alias("f_building"))
+    recent = train.where(F.col("hour") >= start - F.expr(f"INTERVAL {recent_days} DAYS"))
+    level_recent = _trimmed_mean(recent, "f_recent", *trim)
+    level_all = _trimmed_mean(train, "f_all", *trim)
     grid = eligible.select(
         "building_code", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    ).select("building_code", "hour", F.weekday("hour").alias("dow"), F.hour("hour").alias("hod"))
+    )
     return (
-        grid.join(by_slot, ["building_code", "dow", "hod"], "left")
-        .join(by_hod, ["building_code", "hod"], "left")
-        .join(by_building, "building_code", "left")
-        .select(
-            "building_code",
-            "hour",
-            F.coalesce("f_slot", "f_hod", "f_building", F.lit(0.0)).alias("forecast_supply"),
-        )
+        grid.join(level_recent, "building_code", "left")
+        .join(level_all, "building_code", "left")
+        .select("building_code", "hour", F.coalesce("f_recent", "f_all", F.lit(0.0)).alias("forecast_supply"))
     )
 
 
@@ -83,37 +89,89 @@ def incident_hours(marks: DataFrame, open_end: str) -> DataFrame:
     ).distinct()
 
 
-FEATURES = ("supply_z", "return_z", "consumption_z", "loss_z", "abs_loss_z", "supply_z_6h", "loss_z_6h", "is_weekend_d")
+FEATURES = (
+    "supply_rz", "return_rz", "loss_rz", "abs_supply_rz", "abs_return_rz", "abs_loss_rz",
+    "spike", "spike_24h", "max_abs_supply_rz_24h", "supply_rz_24h", "loss_rz_24h", "supply_rz_72h",
+    "is_weekend_d", "night_d", "recent_incident_hours",
+)
+
+
+def recent_incident_hours(rows: DataFrame, incidents: DataFrame, split, days: int = 90) -> DataFrame:
+    """Adds ``recent_incident_hours``: confirmed incident hours of the building in
+    the ``days`` days before each row's day, counting only hours before ``split``.
+
+    Only incident knowledge from before the split is used, so scored rows see
+    the history up to the cut-off and no label of the scored period. Daily
+    counts are summed with a per-building range window over day numbers.
+    """
+    day_num = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
+    known = incidents.where(F.col("ts") < split).groupBy("building_code", day_num.alias("d")).agg(
+        F.count("*").alias("n")
+    )
+    days_of_rows = rows.select("building_code", day_num.alias("d")).distinct().withColumn("n", F.lit(0).cast("long"))
+    per_day = known.unionByName(days_of_rows).groupBy("building_code", "d").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("building_code").orderBy("d").rangeBetween(-days, -1)
+    rolled = per_day.withColumn("recent_incident_hours", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double"))
+    return rows.withColumn("d", day_num).join(rolled.drop("n"), ["building_code", "d"], "left").drop("d")
 
 
 def risk_features(ml_hourly: DataFrame) -> DataFrame:
-    """Per-building standardized balances plus 6-hour rolling means.
+    """Robust per-building anomaly features of the hourly balances.
 
-    Windows are partitioned by building; a building's partition holds its
-    hours in the covered span, which grows with time, not with data volume.
+    Each balance is standardized by the building's median and MAD (sensor
+    spikes do not inflate the scale), then summarized by magnitude, a spike
+    flag and 24- / 72-hour rolling means and maxima: leaks raise supply and
+    loss for hours, sensor faults leave spikes. Windows are partitioned by
+    building; a building's rows are bounded by its hours in the covered span.
     """
-    b = Window.partitionBy("building_code")
-    roll = Window.partitionBy("building_code").orderBy("ts").rowsBetween(-5, 0)
-    df = ml_hourly
-    for c in ("supply", "return", "consumption", "loss"):
-        sd = F.stddev_pop(c).over(b)
-        df = df.withColumn(f"{c}_z", F.when(sd > 0, (F.col(c) - F.avg(c).over(b)) / sd).otherwise(F.lit(0.0)))
+    stats = ml_hourly.groupBy("building_code").agg(
+        *[F.percentile(c, 0.5).alias(f"{c}_med") for c in ("supply", "return", "loss")]
+    )
+    df = ml_hourly.join(stats, "building_code")
+    mads = df.groupBy("building_code").agg(
+        *[F.percentile(F.abs(F.col(c) - F.col(f"{c}_med")), 0.5).alias(f"{c}_mad") for c in ("supply", "return", "loss")]
+    )
+    df = df.join(mads, "building_code")
+    for c in ("supply", "return", "loss"):
+        scale = F.greatest(F.lit(1.4826) * F.col(f"{c}_mad"), F.lit(1e-6))
+        rz = (F.col(c) - F.col(f"{c}_med")) / scale
+        df = df.withColumn(f"{c}_rz", F.greatest(F.least(rz, F.lit(50.0)), F.lit(-50.0)))
+        df = df.withColumn(f"abs_{c}_rz", F.abs(f"{c}_rz"))
+    df = df.withColumn(
+        "spike", ((F.col("abs_supply_rz") > 10) | (F.col("abs_return_rz") > 10)).cast("double")
+    )
+
+    def rolling(hours: int):
+        return Window.partitionBy("building_code").orderBy("ts").rowsBetween(-(hours - 1), 0)
+
     return (
-        df.withColumn("abs_loss_z", F.abs("loss_z"))
-        .withColumn("supply_z_6h", F.avg("supply_z").over(roll))
-        .withColumn("loss_z_6h", F.avg("loss_z").over(roll))
+        df.withColumn("spike_24h", F.avg("spike").over(rolling(24)))
+        .withColumn("max_abs_supply_rz_24h", F.max("abs_supply_rz").over(rolling(24)))
+        .withColumn("supply_rz_24h", F.avg("supply_rz").over(rolling(24)))
+        .withColumn("loss_rz_24h", F.avg("loss_rz").over(rolling(24)))
+        .withColumn("supply_rz_72h", F.avg("supply_rz").over(rolling(72)))
         .withColumn("is_weekend_d", F.coalesce(F.col("is_weekend").cast("double"), F.lit(0.0)))
+        .withColumn("night_d", (F.col("day_night") == "night").cast("double"))
     )
 
 
-def incident_risk_scores(ml_hourly: DataFrame, marks: DataFrame, split: str, open_end: str) -> DataFrame:
+def incident_risk_scores(ml_hourly: DataFrame, marks: DataFrame, split: str, open_end: str,
+                         persistence_weight: float = 0.5, persistence_hours: float = 24.0) -> DataFrame:
     """Probability of an incident per building-hour from ``split`` on.
 
+    The score blends the learned probability with a persistence score,
+    ``1 - exp(-recent_incident_hours / persistence_hours)``: incidents last
+    days, so a building with confirmed incident hours shortly before the
+    cut-off stays at risk; the blend keeps that signal when a small training
+    set teaches the model otherwise.
+
     Logistic regression (MLlib) trained on the hours before ``split`` with
-    labels from :func:`incident_hours`.
+    labels from :func:`incident_hours`; features are the building's
+    robust anomaly scores (see :func:`risk_features`).
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     labels = incident_hours(marks, open_end).withColumn("label", F.lit(1.0))
     data = (
@@ -121,16 +179,18 @@ def incident_risk_scores(ml_hourly: DataFrame, marks: DataFrame, split: str, ope
         .join(labels, ["building_code", "ts"], "left")
         .withColumn("label", F.coalesce("label", F.lit(0.0)))
     )
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(
+    cut = F.to_timestamp(F.lit(split))
+    data = cut_lineage(recent_incident_hours(data, incident_hours(marks, open_end), cut))
+    data = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep").transform(
         data.fillna(0.0, subset=list(FEATURES))
     )
-    cut = F.to_timestamp(F.lit(split))
     train = data.where(F.col("ts") < cut)
-    score = data.where(F.col("ts") >= cut)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = lr.fit(train)
-    from pyspark.ml.functions import vector_to_array
-
-    return model.transform(score).select(
-        "building_code", "ts", vector_to_array("probability")[1].alias("risk")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001).fit(
+        scaler.transform(train)
     )
+    scored = model.transform(scaler.transform(data.where(F.col("ts") >= cut)))
+    learned = vector_to_array("probability")[1]
+    persistence = 1 - F.exp(-F.col("recent_incident_hours") / F.lit(persistence_hours))
+    risk = (1 - persistence_weight) * learned + persistence_weight * persistence
+    return scored.select("building_code", "ts", risk.alias("risk"))
