@@ -299,7 +299,7 @@ def building_alias_components(staged: DataFrame, max_iterations: int = 100) -> D
     Label propagation over the bipartite building-substation graph: each round
     gives every substation the smallest label of its buildings and every
     building the smallest label of its substations, until no label changes.
-    Only the edge list is processed (distinct pairs); the driver sees one
+    Only the edge list is processed (distinct pairs); the Spark driver sees one
     count per round.
     """
     from meterflow.session import cut_lineage

@@ -78,7 +78,7 @@ class Warehouse:
             .partitionBy(LOAD_BUCKET)
             .parquet(self.path(name))
         )
-        # Buckets that ended up empty: at most ``load_buckets`` ids reach the driver.
+        # Buckets that ended up empty: at most ``load_buckets`` ids reach the Spark driver.
         emptied = touched.join(content.select(LOAD_BUCKET).distinct(), LOAD_BUCKET, "left_anti")
         empty = content.limit(0).drop(LOAD_BUCKET)
         for row in emptied.collect():
