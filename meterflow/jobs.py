@@ -421,7 +421,9 @@ def quality_checkpoint_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------
 
 def header_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.header_layout_census(_pipeline(spark, data_dir).raw)
+    inputs = _inputs(spark, data_dir)
+    rows = inputs.meter_sheets.select(*parse.RAW_COLUMNS).unionByName(_scan_csv(inputs.drop_files))
+    return reports.header_layout_census(rows)
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
