@@ -19,7 +19,22 @@ _ABY = r"^\d{1,2}([./-])\d{1,2}\1\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
-def coerce_timestamp(col: Column, day_first: bool = False) -> Column:
+def local_to_utc(ts: Column, tz: str) -> Column:
+    """A naive wall time in ``tz`` -> the UTC instant (identity for UTC)."""
+    return ts if tz in ("UTC", "Etc/UTC", "Z") else F.to_utc_timestamp(ts, tz)
+
+
+def utc_to_local(ts: Column, tz: str) -> Column:
+    """A UTC instant -> wall time in ``tz`` (identity for UTC)."""
+    return ts if tz in ("UTC", "Etc/UTC", "Z") else F.from_utc_timestamp(ts, tz)
+
+
+def truncate_local(grain: str, ts: Column, tz: str = "UTC") -> Column:
+    """Start of the ``grain`` bucket (hour, day, month) in time zone ``tz``, as a UTC instant."""
+    return local_to_utc(F.date_trunc(grain, utc_to_local(ts, tz)), tz)
+
+
+def coerce_timestamp(col: Column, day_first: bool = False, tz: str = "UTC") -> Column:
     """Text cell -> timestamp; NULL when no accepted format fits.
 
     Accepted: ISO 8601 (an offset is converted to UTC, naive times are UTC),
@@ -27,18 +42,23 @@ def coerce_timestamp(col: Column, day_first: bool = False) -> Column:
     optional ``H:mm[:ss]``, read month-first when that is a valid date and
     day-first otherwise (``day_first`` swaps the preference). So 01.04.2025
     is 4 January and 13.04.2025 is 13 April. Bare times, bare numbers,
-    impossible dates and words give NULL. Requires the session time zone UTC.
+    impossible dates and words give NULL. Naive times are wall times in
+    ``tz`` (default UTC). Requires the session time zone UTC.
     """
     s = unicode_trim(col)
+    has_offset = s.rlike(_OFFSET)
     dotted = F.translate(s, "/-", "..")
     month_first = F.try_to_timestamp(dotted, F.lit("M.d.yyyy[ H:mm[:ss]]"))
     day_first_ts = F.try_to_timestamp(dotted, F.lit("d.M.yyyy[ H:mm[:ss]]"))
     first, second = (day_first_ts, month_first) if day_first else (month_first, day_first_ts)
-    return (
+    parsed = (
         F.when(s.rlike(_ISO), s.try_cast("timestamp"))
         .when(s.rlike(_YMD), F.try_to_timestamp(s, F.lit("yyyy/M/d[ H:mm[:ss]]")))
         .when(s.rlike(_ABY), F.coalesce(first, second))
     )
+    if tz in ("UTC", "Etc/UTC", "Z"):
+        return parsed
+    return F.when(has_offset, parsed).otherwise(local_to_utc(parsed, tz))
 
 
 def parse_iso_timestamp(col: Column) -> Column:

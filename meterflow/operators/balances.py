@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.timestamps import truncate_local
+
 BALANCE_METRICS = {"supply": "SUPPLY", "return": "RETURN", "consumption": "CONSUMPTION"}
 
 
@@ -30,33 +32,33 @@ def measurements_flat(facts_attr: DataFrame) -> DataFrame:
     )
 
 
-def _balance(flat: DataFrame, grain: str, out: str) -> DataFrame:
+def _balance(flat: DataFrame, grain: str, out: str, tz: str = "UTC") -> DataFrame:
     sums = [
         F.sum(F.when(F.col("metric") == m, F.col("value")).otherwise(F.lit(0.0))).alias(name)
         for name, m in BALANCE_METRICS.items()
     ]
     return (
-        flat.groupBy("building_code", F.date_trunc(grain, "timestamp").alias(out))
+        flat.groupBy("building_code", truncate_local(grain, F.col("timestamp"), tz).alias(out))
         .agg(*sums)
         .withColumn("loss", F.col("supply") - F.col("return"))
     )
 
 
-def daily_balance(flat: DataFrame) -> DataFrame:
-    """Per building and UTC day: ``building_code, day, supply, return, consumption, loss``."""
-    return _balance(flat, "day", "day")
+def daily_balance(flat: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per building and day (in ``tz``, default UTC): ``building_code, day, supply, return, consumption, loss``."""
+    return _balance(flat, "day", "day", tz)
 
 
-def hourly_balance(flat: DataFrame) -> DataFrame:
+def hourly_balance(flat: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per building and hour: ``building_code, hour, supply, return, consumption, loss``."""
-    return _balance(flat, "hour", "hour")
+    return _balance(flat, "hour", "hour", tz)
 
 
-def daily_from_hourly(hourly: DataFrame) -> DataFrame:
+def daily_from_hourly(hourly: DataFrame, tz: str = "UTC") -> DataFrame:
     """Daily balance rolled up from the hourly balance (same result as
     :func:`daily_balance`, from the much smaller hourly table)."""
     return (
-        hourly.groupBy("building_code", F.date_trunc("day", "hour").alias("day"))
+        hourly.groupBy("building_code", truncate_local("day", F.col("hour"), tz).alias("day"))
         .agg(*(F.sum(c).alias(c) for c in BALANCE_METRICS))
         .withColumn("loss", F.col("supply") - F.col("return"))
     )

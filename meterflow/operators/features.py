@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.timestamps import utc_to_local
 from meterflow.operators.balances import attach_district, district_balance
 
 CALENDAR_COLUMNS = ("ts", "day_night", "month", "season", "is_weekend")
 
 
-def calendar_attributes(ts_col: str = "ts", day_start: int = 7, day_end: int = 22):
-    """Columns computed from an hourly timestamp: day / night, month, season, weekend."""
-    ts = F.col(ts_col)
+def calendar_attributes(ts_col: str = "ts", day_start: int = 7, day_end: int = 22, tz: str = "UTC"):
+    """Columns computed from an hourly timestamp in time zone ``tz``: day / night, month, season, weekend."""
+    ts = utc_to_local(F.col(ts_col), tz)
     h, mo = F.hour(ts), F.month(ts)
     season = (
         F.when(mo.isin(12, 1, 2), "winter").when(mo.isin(3, 4, 5), "spring").when(mo.isin(6, 7, 8), "summer")
@@ -26,7 +27,7 @@ def calendar_attributes(ts_col: str = "ts", day_start: int = 7, day_end: int = 2
     ]
 
 
-def time_attributes(bounds: DataFrame, day_start: int = 7, day_end: int = 22) -> DataFrame:
+def time_attributes(bounds: DataFrame, day_start: int = 7, day_end: int = 22, tz: str = "UTC") -> DataFrame:
     """Hourly calendar covering ``bounds`` (one row with ``start`` and ``end`` timestamps).
 
     ``day_night`` is 'day' for ``day_start <= hour < day_end``; seasons are
@@ -39,7 +40,7 @@ def time_attributes(bounds: DataFrame, day_start: int = 7, day_end: int = 22) ->
     hours = bounds.where(F.col("start").isNotNull() & (F.col("start") <= F.col("end"))).select(
         F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("ts")
     )
-    return hours.select("ts", *calendar_attributes("ts", day_start, day_end))
+    return hours.select("ts", *calendar_attributes("ts", day_start, day_end, tz))
 
 
 def bounds_of(df: DataFrame, col: str) -> DataFrame:

@@ -144,14 +144,16 @@ def fill_identity(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_cells(cells: DataFrame) -> DataFrame:
-    """Role cells -> parsed, normalized reading columns with file-name defaults."""
+def parse_cells(cells: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Role cells -> parsed, normalized reading columns with file-name defaults.
+
+    Naive timestamps are wall times in ``tz``."""
     raw_unit = F.col("raw_unit")
     parsed = _trimmed_cells(cells).select(
         "file_path",
         file_name(F.col("file_path")).alias("source_file"),
         "row_num",
-        coerce_timestamp(F.col("raw_ts")).alias("ts"),
+        coerce_timestamp(F.col("raw_ts"), tz=tz).alias("ts"),
         normalize_entity_code(F.col("raw_building")).alias("_building"),
         normalize_entity_code(F.col("raw_itp")).alias("_itp"),
         normalize_meter_code(F.col("raw_meter")).alias("_meter"),
@@ -175,7 +177,7 @@ def parse_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def parse_readings(raw: DataFrame, loads: DataFrame) -> DataFrame:
+def parse_readings(raw: DataFrame, loads: DataFrame, tz: str = "UTC") -> DataFrame:
     """Raw rows -> one parsed reading per data row.
 
     ``loads`` is the load registry (``load_id, file_path`` and optionally
@@ -184,7 +186,7 @@ def parse_readings(raw: DataFrame, loads: DataFrame) -> DataFrame:
     ``modified_at`` when the registry has it), which give the arrival order.
     """
     keep = [c for c in ("load_id", "file_path", "modified_at") if c in loads.columns]
-    parsed = parse_cells(role_cells(raw))
+    parsed = parse_cells(role_cells(raw), tz)
     return parsed.join(loads.select(*keep), "file_path", "inner").select(
         *STAGED_COLUMNS, *[c for c in keep if c != "load_id"]
     )

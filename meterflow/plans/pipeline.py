@@ -52,7 +52,9 @@ class Pipeline:
     """Lazy DataFrames of every pipeline stage over one set of inputs.
 
     ``file_filter`` optionally restricts the drop listing (for example to a
-    range of day folders); it is a Column predicate on ``file_path``.
+    range of day folders); it is a Column predicate on ``file_path``. ``tz``
+    is the business time zone: naive reading times are wall times there and
+    hour / day buckets and calendar attributes follow it (default UTC).
     """
 
     def __init__(
@@ -65,6 +67,7 @@ class Pipeline:
         order=core.BATCH_ORDER,
         on_invalid: str = "quarantine",
         materialize: bool = True,
+        tz: str = "UTC",
     ):
         if file_filter is not None:
             meter_sheets = meter_sheets.where(file_filter)
@@ -76,6 +79,7 @@ class Pipeline:
         self.order = order
         self.on_invalid = on_invalid
         self.materialize = materialize
+        self.tz = tz
 
     @classmethod
     def from_inputs(cls, inputs: Inputs, **kw) -> "Pipeline":
@@ -98,7 +102,7 @@ class Pipeline:
     @cached_property
     def parsed(self) -> DataFrame:
         """Parsed readings of every load, before gating (plus ``file_path``, ``modified_at``)."""
-        return parse.parse_readings(self.raw, self.listing)
+        return parse.parse_readings(self.raw, self.listing, self.tz)
 
     @cached_property
     def gated(self) -> DataFrame:
@@ -154,15 +158,15 @@ class Pipeline:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return bal.hourly_balance(self.flat)
+        return bal.hourly_balance(self.flat, self.tz)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return bal.daily_balance(self.flat)
+        return bal.daily_balance(self.flat, self.tz)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return features.time_attributes(features.bounds_of(self.hourly, "hour"))
+        return features.time_attributes(features.bounds_of(self.hourly, "hour"), tz=self.tz)
 
     @cached_property
     def ml_daily_by_building(self) -> DataFrame:
