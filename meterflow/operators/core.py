@@ -68,6 +68,15 @@ def upsert_itp(staged: DataFrame, existing: DataFrame | None = None, order=BATCH
     )
 
 
+def meter_id(meter_key: str = "code"):
+    """The meter id column for the chosen meter key (see :func:`upsert_meters`)."""
+    if meter_key == "code":
+        return surrogate_key(F.lit("meter"), F.col("meter_code"))
+    if meter_key == "itp_code_metric":
+        return surrogate_key(F.lit("meter"), F.col("itp_code"), F.col("meter_code"), F.col("metric"))
+    raise ValueError(f"meter_key must be 'code' or 'itp_code_metric', got {meter_key!r}")
+
+
 def upsert_meters(
     staged: DataFrame, existing: DataFrame | None = None, order=BATCH_ORDER, meter_key: str = "code"
 ) -> DataFrame:
@@ -79,13 +88,9 @@ def upsert_meters(
     """
     if meter_key == "code":
         firsts = first_by_key(staged, "meter_code", ["itp_code", "metric", "unit"], order)
-        mid = surrogate_key(F.lit("meter"), F.col("meter_code"))
-    elif meter_key == "itp_code_metric":
-        firsts = first_by_key(staged, ["itp_code", "meter_code", "metric"], ["unit"], order)
-        mid = surrogate_key(F.lit("meter"), F.col("itp_code"), F.col("meter_code"), F.col("metric"))
     else:
-        raise ValueError(f"meter_key must be 'code' or 'itp_code_metric', got {meter_key!r}")
-    firsts = firsts.withColumn("meter_id", mid)
+        firsts = first_by_key(staged, ["itp_code", "meter_code", "metric"], ["unit"], order)
+    firsts = firsts.withColumn("meter_id", meter_id(meter_key))
     if existing is not None:
         firsts = firsts.join(existing.select("meter_id"), "meter_id", "left_anti")
     return firsts.select(
@@ -98,32 +103,35 @@ def upsert_meters(
     )
 
 
-def first_arrivals(staged: DataFrame, order=BATCH_ORDER) -> DataFrame:
-    """The first staged reading of every (meter_code, ts):
-    ``meter_code, ts, value, load_id, row_num`` plus the order columns."""
-    key = ["meter_code", "ts"]
-    extra = [c for c in ("load_id", "row_num", "source_file") if c not in order]
+def first_arrivals(staged: DataFrame, order=BATCH_ORDER, meter_key: str = "code") -> DataFrame:
+    """The first staged reading of every (meter, ts):
+    ``meter_id, meter_code, ts, value, load_id, row_num`` plus the order columns."""
+    key = ["meter_id", "ts"]
+    extra = [c for c in ("meter_code", "load_id", "row_num", "source_file") if c not in order]
     first = F.min(F.struct(*[F.col(c) for c in list(order) + ["value"] + extra])).alias("_first")
     cols = list(order) + ["value"] + extra
-    return staged.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in cols])
+    rows = staged.withColumn("meter_id", meter_id(meter_key))
+    return rows.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
-def append_new_measurements(existing: DataFrame | None, staged: DataFrame, order=BATCH_ORDER) -> DataFrame:
-    """New facts: first arrivals whose (meter_code, ts) is not stored yet.
+def append_new_measurements(
+    existing: DataFrame | None, staged: DataFrame, order=BATCH_ORDER, meter_key: str = "code"
+) -> DataFrame:
+    """New facts: first arrivals whose (meter, ts) is not stored yet.
 
     Existing facts always win and are never updated. Output adds
     ``measurement_id`` and ``day`` (the UTC date of ``ts``, the table's partition).
     """
-    new = first_arrivals(staged, order)
+    new = first_arrivals(staged, order, meter_key)
     if existing is not None:
-        new = new.join(existing.select("meter_code", "ts"), ["meter_code", "ts"], "left_anti")
+        new = new.join(existing.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
     return new.select(
-        surrogate_key(F.lit("measurement"), F.col("meter_code"), F.col("ts")).alias("measurement_id"),
-        surrogate_key(F.lit("meter"), F.col("meter_code")).alias("meter_id"),
+        surrogate_key(F.lit("measurement"), F.col("meter_id"), F.col("ts")).alias("measurement_id"),
+        "meter_id",
         "meter_code",
         "ts",
         "value",
-        *[c for c in new.columns if c not in ("meter_code", "ts", "value")],
+        *[c for c in new.columns if c not in ("meter_id", "meter_code", "ts", "value")],
         F.current_timestamp().alias("inserted_at"),
         F.to_date("ts").alias("day"),
     )
@@ -136,11 +144,11 @@ def facts_with_attributes(facts: DataFrame, meters: DataFrame, itp: DataFrame) -
     Dimensions are much smaller than facts; adaptive execution broadcasts them
     when their measured size allows and falls back to a sort-merge join otherwise.
     """
-    m = meters.select(F.col("external_code").alias("meter_code"), "itp_code", "metric", "unit")
+    m = meters.select("meter_id", "itp_code", "metric", "unit")
     i = itp.select(F.col("external_code").alias("itp_code"), "building_code")
     return (
-        facts.select("meter_code", "ts", "value")
-        .join(m, "meter_code", "left")
+        facts.select("meter_id", "meter_code", "ts", "value")
+        .join(m, "meter_id", "left")
         .join(i, "itp_code", "left")
         .select("meter_code", "ts", "value", "itp_code", "building_code", "metric", "unit")
     )

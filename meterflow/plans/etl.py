@@ -64,9 +64,9 @@ def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER) -> Da
     wh.append("buildings", b)
     i = cut_lineage(core.upsert_itp(staged, wh.read("itp"), order))
     wh.append("itp", i)
-    m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order))
+    m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order, pipe.meter_key))
     wh.append("meters", m)
-    f = cut_lineage(core.append_new_measurements(wh.read("measurements"), staged, order))
+    f = cut_lineage(core.append_new_measurements(wh.read("measurements"), staged, order, pipe.meter_key))
     wh.append("measurements", f.hint("rebalance", "day"), ("day",))
     return f
 

@@ -55,6 +55,8 @@ class Pipeline:
     range of day folders); it is a Column predicate on ``file_path``. ``tz``
     is the business time zone: naive reading times are wall times there and
     hour / day buckets and calendar attributes follow it (default UTC).
+    ``meter_key`` is ``"code"`` (a meter is its code) or ``"itp_code_metric"``
+    (a meter is its substation, code and metric).
     """
 
     def __init__(
@@ -68,6 +70,7 @@ class Pipeline:
         on_invalid: str = "quarantine",
         materialize: bool = True,
         tz: str = "UTC",
+        meter_key: str = "code",
     ):
         if file_filter is not None:
             meter_sheets = meter_sheets.where(file_filter)
@@ -80,6 +83,7 @@ class Pipeline:
         self.on_invalid = on_invalid
         self.materialize = materialize
         self.tz = tz
+        self.meter_key = meter_key
 
     @classmethod
     def from_inputs(cls, inputs: Inputs, **kw) -> "Pipeline":
@@ -141,11 +145,11 @@ class Pipeline:
 
     @cached_property
     def meters(self) -> DataFrame:
-        return core.upsert_meters(self.staged, None, self.order)
+        return core.upsert_meters(self.staged, None, self.order, self.meter_key)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return core.append_new_measurements(None, self.staged, self.order)
+        return core.append_new_measurements(None, self.staged, self.order, self.meter_key)
 
     @cached_property
     def facts_attr(self) -> DataFrame:

@@ -73,3 +73,12 @@ def test_golden_csv_copy(spark):
     daily = {(r[0], r[1]): tuple(r[2:]) for r in p.daily.collect()}
     assert daily[("ДОМ_NO5", T(2025, 4, 4))] == (17.0, 9.0, 0.0, 8.0)
     assert daily[("BUILDING_GVS", T(2025, 4, 4))] == (0.0, 0.0, 3.0, 0.0)
+
+
+def test_meter_key_by_substation_and_metric(spark):
+    path = "/data/raw/2025-04-05/a_гвс.xlsx"
+    p = Pipeline(sheet_rows(spark, path, HEADERS, ROWS), listing(spark, [(path, None, 5000)]), meter_key="itp_code_metric")
+    # m_1 now has a SUPPLY meter and a RETURN meter; row 5 (Обратка at 11:00) counts as return.
+    hourly = {(r[0], r[1]): tuple(r[2:]) for r in p.hourly.collect()}
+    assert hourly[("ДОМ_NO5", T(2025, 4, 4, 11))] == (0.0, 2.0, 0.0, -2.0)
+    assert p.meters.count() == 5
