@@ -46,7 +46,7 @@ def coerce_timestamp(col: Column, day_first: bool = False, tz: str = "UTC") -> C
     ``tz`` (default UTC). Requires the session time zone UTC.
     """
     s = unicode_trim(col)
-    has_offset = s.rlike(_OFFSET)
+    has_offset = s.rlike(r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?" + _OFFSET)
     dotted = F.translate(s, "/-", "..")
     month_first = F.try_to_timestamp(dotted, F.lit("M.d.yyyy[ H:mm[:ss]]"))
     day_first_ts = F.try_to_timestamp(dotted, F.lit("d.M.yyyy[ H:mm[:ss]]"))

@@ -654,7 +654,53 @@ FROM building_registry WHERE unom IS NOT NULL
 GROUP BY unom HAVING count(DISTINCT lower({_sql_trim('district')})) >= 2
 """
 
+_SQL_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?"
+_SQL_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_SQL_HAS_OFFSET = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?" + _SQL_OFFSET
+_SQL_TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?"
+_SQL_YMD = r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}" + _SQL_TIME
+_SQL_ABY = "|".join(rf"[0-9]{{1,2}}{sep}[0-9]{{1,2}}{sep}[0-9]{{4}}" + _SQL_TIME for sep in (r"[.]", "/", "-"))
+
+
+def _sql_coerce(s: str) -> str:
+    """SQL of the accepted timestamp forms of a trimmed text ``s`` (naive results are UTC)."""
+    dotted = f"translate({s}, '/-', '..')"
+    month_first = f"try_strptime({dotted}, ['%m.%d.%Y %H:%M:%S', '%m.%d.%Y %H:%M', '%m.%d.%Y'])"
+    day_first = f"try_strptime({dotted}, ['%d.%m.%Y %H:%M:%S', '%d.%m.%Y %H:%M', '%d.%m.%Y'])"
+    return f"""CASE
+      WHEN regexp_full_match({s}, '{_SQL_ISO}') AND regexp_matches({s}, '{_SQL_HAS_OFFSET}')
+        THEN try_cast({s} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+      WHEN regexp_full_match({s}, '{_SQL_ISO}') THEN try_cast({s} AS TIMESTAMP)
+      WHEN regexp_full_match({s}, '{_SQL_YMD}') THEN try_strptime({s}, ['%Y/%m/%d %H:%M:%S', '%Y/%m/%d %H:%M', '%Y/%m/%d'])
+      WHEN regexp_full_match({s}, '{_SQL_ABY}') THEN coalesce({month_first}, {day_first})
+    END"""
+
+
+COERCE_TIMESTAMP_SQL = f"""
+WITH c AS ({_sql_cells()}), t AS (SELECT file_path, row_num, raw_ts, {_sql_trim('raw_ts')} AS s FROM c)
+SELECT file_path, row_num, raw_ts AS raw, {_sql_coerce('s')} AS ts FROM t
+"""
+
+PARSE_ISO_TIMESTAMP_SQL = f"""
+WITH c AS ({_sql_cells()}),
+     t AS (SELECT file_path, row_num, {_sql_trim('raw_ts')} AS s FROM c),
+     o AS (SELECT *, regexp_matches(s, '{_SQL_HAS_OFFSET}') AS has_off,
+                  regexp_extract(s, '{_SQL_OFFSET}', 1) AS off FROM t),
+     b AS (SELECT *, CASE WHEN has_off THEN regexp_replace(s, '{_SQL_OFFSET}', '') ELSE s END AS base,
+                  replace(off, ':', '') AS digits FROM o),
+     p AS (SELECT *, {_sql_coerce('base')} AS wall FROM b)
+SELECT file_path, row_num,
+       CASE WHEN wall IS NULL THEN NULL ELSE strftime(wall, '%Y-%m-%dT%H:%M:%S') ||
+         CASE WHEN has_off AND off <> 'Z'
+              THEN substr(digits, 1, 3) || ':' || CASE WHEN length(digits) >= 5 THEN substr(digits, 4, 2) ELSE '00' END
+              ELSE '+00:00' END
+       END AS iso
+FROM p
+"""
+
 REFERENCE_SQL = {
+    "coerce_timestamp": COERCE_TIMESTAMP_SQL,
+    "parse_iso_timestamp": PARSE_ISO_TIMESTAMP_SQL,
     "resolve_columns": RESOLVE_COLUMNS_SQL,
     "parse_number": PARSE_NUMBER_SQL,
     "normalize_metric": NORMALIZE_METRIC_SQL,

@@ -117,8 +117,9 @@ def test_fill_identity(spark):
 def test_business_time_zone(spark):
     from meterflow.functions.timestamps import truncate_local
 
-    got = one_col(spark, ["2025-04-04 10:15", "2025-04-04T10:15:00Z", "04.04.2025 01:00"],
+    got = one_col(spark, ["2025-04-04 10:15", "2025-04-04T10:15:00Z", "04.04.2025 01:00", "2025-04-04"],
                   lambda c: coerce_timestamp(c, tz="Europe/Moscow"))
-    assert got == [dt.datetime(2025, 4, 4, 7, 15), dt.datetime(2025, 4, 4, 10, 15), dt.datetime(2025, 4, 3, 22, 0)]
+    assert got == [dt.datetime(2025, 4, 4, 7, 15), dt.datetime(2025, 4, 4, 10, 15), dt.datetime(2025, 4, 3, 22, 0),
+                   dt.datetime(2025, 4, 3, 21, 0)]
     day = one_col(spark, [dt.datetime(2025, 4, 3, 22, 0)], lambda c: truncate_local("day", c, "Europe/Moscow"), "timestamp")
     assert day == [dt.datetime(2025, 4, 3, 21, 0)]

@@ -10,6 +10,8 @@ from meterflow import jobs
 
 TABLES = ("meter_sheets", "drop_files", "building_registry", "incident_marks")
 JOBS = {
+    "coerce_timestamp": jobs.coerce_timestamp_job,
+    "parse_iso_timestamp": jobs.parse_iso_timestamp_job,
     "resolve_columns": jobs.resolve_columns,
     "parse_number": jobs.parse_number_job,
     "normalize_metric": jobs.normalize_metric_job,
@@ -40,6 +42,7 @@ def key(row):
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     expected = sorted((tuple(norm(v) for v in r) for r in con.execute(jobs.REFERENCE_SQL[name]).fetchall()), key=key)
