@@ -61,3 +61,16 @@ def test_stream_matches_batch_and_resumes(spark, data_root):
     assert streamed == again
     batch = rows(Pipeline.from_inputs(inputs).daily, ["building_code", "day"])
     assert streamed == batch
+
+
+def test_staging_stream_matches_batch_and_resumes(spark, data_root):
+    from meterflow.streaming.incremental import stream_staged_readings
+
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    run_dir = tempfile.mkdtemp(prefix="staging-stream-")
+    cols = ["load_id", "row_num", "quality", "reason"]
+    streamed = rows(stream_staged_readings(spark, inputs, run_dir), cols)
+    again = rows(stream_staged_readings(spark, inputs, run_dir), cols)
+    batch = rows(Pipeline.from_inputs(inputs).gated, cols)
+    assert streamed == again == batch
+    assert len(set((r[0], r[1]) for r in streamed)) == len(streamed)

@@ -82,3 +82,17 @@ def test_meter_key_by_substation_and_metric(spark):
     hourly = {(r[0], r[1]): tuple(r[2:]) for r in p.hourly.collect()}
     assert hourly[("ДОМ_NO5", T(2025, 4, 4, 11))] == (0.0, 2.0, 0.0, -2.0)
     assert p.meters.count() == 5
+
+
+def test_reject_load_drops_the_whole_file(spark):
+    good = "/data/raw/2025-04-05/a_гвс.xlsx"
+    bad = "/data/raw/2025-04-05/b_гвс.xlsx"
+    bad_rows = ROWS[:2] + [["2025-04-04 13:00", "Дом №5", "ИТП-1", "M-1", "Подача", "н/д", "м3"]]
+    sheets = sheet_rows(spark, good, HEADERS, ROWS).unionByName(sheet_rows(spark, bad, HEADERS, bad_rows))
+    drops = listing(spark, [(good, None, 5000), (bad, None, 4000)])
+    quarantine = Pipeline(sheets, drops)
+    assert quarantine.gated.where("quality = 'bad'").count() == 1
+    assert quarantine.staged.where(F.col("source_file") == "b_гвс.xlsx").count() == 2
+    reject = Pipeline(sheets, drops, on_invalid="reject_load")
+    assert reject.staged.where(F.col("source_file") == "b_гвс.xlsx").count() == 0
+    assert reject.staged.count() == 8
