@@ -113,8 +113,8 @@ class Pipeline:
         """Parsed readings with quality flags, materialized once.
 
         Every later stage (dimensions, facts, checks) reads these rows, so they
-        are checkpointed to the shared folder instead of being re-parsed per
-        branch; the checkpoint also survives executor loss.
+        are written once as Parquet in the shared folder instead of being
+        re-parsed per branch; the written rows also survive executor loss.
         """
         gated = parse.gate_staged(self.parsed, self.on_invalid)
         return cut_lineage(gated) if self.materialize else gated
