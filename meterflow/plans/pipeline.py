@@ -96,7 +96,12 @@ class Pipeline:
 
     @cached_property
     def listing(self) -> DataFrame:
-        return loads.eligible_listing(self.drop_files, self.root)
+        """Eligible files with load ids; one row per file and no bytes, written once so
+        the file bytes are hashed once however many stages use the listing."""
+        listing = loads.eligible_listing(self.drop_files, self.root)
+        if self.materialize and not listing.isStreaming:
+            listing = cut_lineage(listing)
+        return listing
 
     @cached_property
     def registry(self) -> DataFrame:
