@@ -11,21 +11,22 @@ from meterflow.session import cut_lineage
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a``, ``b``); a component is named by its smallest node.
 
-    Each round merges every node into the neighbour with the smallest hash, drawn
-    anew per round, and keeps the distinct edges between the merged nodes. The
-    graph shrinks by a constant factor on average, so the rounds grow with the
-    logarithm of the longest chain. A node's neighbours are reduced before the
-    shuffle, which carries hubs. Edges with a missing end and loops are ignored.
+    Each round merges every node into the one with the smallest hash among those at
+    most two edges away, with hashes drawn anew per round, and keeps the distinct
+    edges between the merged nodes. A star ends in one round; long chains shrink by a
+    constant factor, so the rounds grow with the logarithm of their length. A node's
+    neighbours are reduced before the shuffle, which carries hubs. Edges with a
+    missing end and loops are ignored.
     """
     edges = cut_lineage(edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct())
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     draw = 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        order = F.xxhash64("b", F.lit(draw))
-        best = both.groupBy("a").agg(F.min(F.struct(order.alias("h"), F.col("b").alias("merged"))).alias("best"))
-        own = F.struct(F.xxhash64("a", F.lit(draw)).alias("h"), F.col("a").alias("merged"))
-        merged = cut_lineage(best.select("a", F.least(own, "best")["merged"].alias("merged")))
+        drawn = lambda node: F.struct(F.xxhash64(node, F.lit(draw)).alias("hash"), F.col(node).alias("node"))
+        near = both.groupBy("a").agg(F.least(F.min(drawn("b")), F.first(drawn("a"))).alias("best"))
+        best = both.join(near.toDF("b", "best"), "b").groupBy("a").agg(F.min("best").alias("best"))
+        merged = cut_lineage(best.select("a", F.col("best.node").alias("merged")))
         left, right = (merged.select(F.col("a").alias(end), F.col("merged").alias(f"merged_{end}")) for end in "ab")
         labels = labels.join(merged.select(F.col("a").alias("label"), "merged"), "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
         edges = cut_lineage(

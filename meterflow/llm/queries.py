@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import mixing, packing, quality, simhash, toxicity
+from meterflow.llm import hilbert_search, language, mixing, packing, quality, rotation_codes, simhash, token_counts, toxicity
 from meterflow.llm.tables import in_fold, read_table, text_of, training_labels
 from meterflow.session import cut_lineage
 
@@ -65,3 +65,24 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack(packing.document_pieces(read_table(spark, data_dir, "documents"), rank_file()))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of links and the smallest vector that links reach."""
+    return rotation_codes.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return hilbert_search.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of tokens under a unigram vocabulary."""
+    scores = token_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return read_table(spark, data_dir, "documents").select("doc_id", token_counts.token_count(text_of(), scores).alias("n_tokens"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page with its most probable language."""
+    return language.identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
