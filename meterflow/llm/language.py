@@ -92,11 +92,11 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "page_id long, lang string, probability double, text_lang string, declared string")
     every = range(len(langs))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
-    read = pages.select(
+    read = cut_lineage(pages.select(
         "page_id", host.alias("host"), F.substring_index(host, ".", -2).alias("domain"), F.substring_index(host, ".", -1).alias("suffix"),
         F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared"),
         text_evidence(F.col("html"), langs, likelihoods).alias("text"),
-    )
+    ))
     probable = normalised([F.col("text")[i] for i in every])
     read = cut_lineage(read.select("*", *(p.alias(f"p{i}") for i, p in enumerate(probable))))
     shares = [F.sum(f"p{i}") for i in every]
@@ -119,6 +119,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     prior = leaning("host", leaning("domain", [F.lit(n / sum(overall)) for n in overall]))
     logs = [F.col("text")[i] + F.coalesce(f"declared{i}", F.lit(0.0)) + F.coalesce(f"suffix{i}", F.lit(0.0)) + F.log(prior[i]) for i in every]
     best = lambda values: F.array_max(F.array(*(F.struct(v.alias("p"), F.lit(-i).alias("order"), F.lit(lang).alias("lang")) for i, (v, lang) in enumerate(zip(values, langs, strict=True)))))
-    logged = found.select("page_id", "declared", best([F.col(f"p{i}") for i in every])["lang"].alias("text_lang"), *(x.alias(f"log{i}") for i, x in enumerate(logs)))
+    # Written out, since every probability below uses all of these.
+    logged = cut_lineage(found.select("page_id", "declared", best([F.col(f"p{i}") for i in every])["lang"].alias("text_lang"), *(x.alias(f"log{i}") for i, x in enumerate(logs))))
     chosen = logged.withColumn("best", best(normalised([F.col(f"log{i}") for i in every])))
     return chosen.select("page_id", "best.lang", F.col("best.p").alias("probability"), "text_lang", F.nullif("declared", F.lit("")).alias("declared"))
