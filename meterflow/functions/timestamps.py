@@ -80,4 +80,4 @@ def parse_iso_timestamp(col: Column) -> Column:
         ),
     ).otherwise(F.lit("+00:00"))
     ts = coerce_timestamp(base)
-    return F.when(ts.isNotNull(), F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), hhmm))
+    return F.when(ts.isNotNull() & coerce_timestamp(s).isNotNull(), F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), hhmm))

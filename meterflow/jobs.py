@@ -97,7 +97,7 @@ def attach_time_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     from meterflow.operators.features import attach_time_attributes as attach
 
     rows = p.hourly.select("building_code", F.col("hour").alias("ts"), "supply")
-    return attach(rows, p.calendar, "ts").select(
+    return attach(rows, "ts").select(
         "building_code", "ts", "supply", "day_night", "month", "season", "is_weekend"
     )
 
@@ -219,7 +219,7 @@ def parse_normalize_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "parse")
     etl.ingest(wh, p)
     etl.parse_normalize_loads(wh, p)
-    return wh.read("staged").drop("load_bucket")
+    return wh.read("staged")
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,11 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipeline(spark, data_dir).gated.select("load_id", "row_num", "quality", "reason")
+    """Parse every load with quarantine: bad rows are flagged and also written to ``quarantine``."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "gate")
+    etl.ingest(wh, p)
+    etl.parse_normalize_loads(wh, p)
+    return wh.read("staged").select("load_id", "row_num", "quality", "reason")
 
 
 def apply_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +242,11 @@ def apply_load_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pipeline(spark, data_dir).enriched
+    """Parse and enrich every load; the enriched rows of each processed load are replaced."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "enrich")
+    etl.ingest(wh, p)
+    etl.enrich_time_features(wh, p, etl.parse_normalize_loads(wh, p))
+    return wh.read("enriched")
 
 
 def select_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,9 +379,11 @@ def scan_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------
 
 def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _pipeline(spark, data_dir)
-    staged = p.gated.select(*parse.STAGED_COLUMNS, "quality", "reason", F.current_timestamp().alias("inserted_at"))
-    return quality.expect_columns(spark, staged)
+    """Check the columns of the staged table as it is stored."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "columns")
+    etl.ingest(wh, p)
+    etl.parse_normalize_loads(wh, p)
+    return quality.expect_columns(spark, wh.read("staged"))
 
 
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

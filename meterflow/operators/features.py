@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.timestamps import utc_to_local
+from meterflow.functions.timestamps import local_to_utc, utc_to_local
 from meterflow.operators.balances import attach_district, district_balance
 
 CALENDAR_COLUMNS = ("ts", "day_night", "month", "season", "is_weekend")
@@ -27,36 +27,26 @@ def calendar_attributes(ts_col: str = "ts", day_start: int = 7, day_end: int = 2
     ]
 
 
-def time_attributes(bounds: DataFrame, day_start: int = 7, day_end: int = 22, tz: str = "UTC") -> DataFrame:
-    """Hourly calendar covering ``bounds`` (one row with ``start`` and ``end`` timestamps).
+def time_attributes(balance: DataFrame, time_col: str, day_start: int = 7, day_end: int = 22, tz: str = "UTC") -> DataFrame:
+    """Calendar of every hour of each day on which ``balance`` has rows.
 
     ``day_night`` is 'day' for ``day_start <= hour < day_end``; seasons are
-    winter = Dec-Feb, spring, summer, autumn; weekend = Saturday and Sunday.
-    The calendar has one row per hour of the covered span, so its size is
-    bounded by the span, not by the data volume.
+    winter = Dec-Feb, spring, summer, autumn; weekend = Saturday and Sunday. A
+    stray timestamp far away adds one day, not the span up to it.
     """
-    start = F.date_trunc("hour", F.col("start"))
-    end = F.date_trunc("hour", F.col("end"))
-    hours = bounds.where(F.col("start").isNotNull() & (F.col("start") <= F.col("end"))).select(
-        F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("ts")
-    )
-    return hours.select("ts", *calendar_attributes("ts", day_start, day_end, tz))
-
-
-def bounds_of(df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.min(col).alias("start"), F.max(col).alias("end"))
+    days = balance.where(F.col(time_col).isNotNull()).select(F.date_trunc("day", utc_to_local(F.col(time_col), tz)).alias("day")).distinct()
+    hours = days.select(F.explode(F.sequence("day", F.expr("day + INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("local"))
+    return hours.select(local_to_utc(F.col("local"), tz).alias("ts")).select("ts", *calendar_attributes("ts", day_start, day_end, tz))
 
 
-def attach_time_attributes(balance: DataFrame, calendar: DataFrame, time_col: str) -> DataFrame:
-    """Left join on the exact timestamp; a calendar gap gives NULL attributes.
-
-    The calendar is bounded by the covered time span (hours), so it is broadcast.
-    """
-    cal = F.broadcast(calendar.withColumnRenamed("ts", time_col))
-    return balance.join(cal, time_col, "left")
+def attach_time_attributes(balance: DataFrame, time_col: str, day_start: int = 7, day_end: int = 22, tz: str = "UTC") -> DataFrame:
+    """Add the calendar attributes of each row's own time; NULL where it has none."""
+    names = CALENDAR_COLUMNS[1:]
+    known = F.col(time_col).isNotNull()
+    return balance.select("*", *(F.when(known, c).alias(n) for n, c in zip(names, calendar_attributes(time_col, day_start, day_end, tz), strict=True)))
 
 
-def ml_by_building(balance: DataFrame, calendar: DataFrame, time_col: str) -> DataFrame:
+def ml_by_building(balance: DataFrame, time_col: str, day_start: int = 7, day_end: int = 22, tz: str = "UTC") -> DataFrame:
     """Feature rows per (ts, building_code): the three balances, ``loss`` =
     mean of (supply - return) over the already-unique grain, plus calendar attributes."""
     feats = balance.select(
@@ -67,17 +57,7 @@ def ml_by_building(balance: DataFrame, calendar: DataFrame, time_col: str) -> Da
         "consumption",
         (F.col("supply") - F.col("return")).alias("loss"),
     )
-    return attach_time_attributes(feats, calendar, "ts").select(
-        "ts", "building_code", "supply", "return", "consumption", "loss", "day_night", "month", "season", "is_weekend"
-    )
-
-
-def ml_daily_by_building(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    return ml_by_building(daily, calendar, "day")
-
-
-def ml_hourly_by_building(hourly: DataFrame, calendar: DataFrame) -> DataFrame:
-    return ml_by_building(hourly, calendar, "hour")
+    return attach_time_attributes(feats, "ts", day_start, day_end, tz)
 
 
 def ml_hourly_by_district(hourly: DataFrame, buildings: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql.window import Window
 from meterflow.functions.codes import normalize_metric
 from meterflow.functions.units import canonicalize_metric_unit, normalize_unit
 from meterflow.operators.balances import BALANCE_METRICS, daily_from_hourly
+from meterflow.operators.components import connected_components
 from meterflow.operators.core import BATCH_ORDER, first_by_key
 from meterflow.operators.features import calendar_attributes
 from meterflow.operators.parse import _positions_per_row
+from meterflow.session import cut_lineage
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, folder_day
 
 # Physical bounds of the live metrics (inclusive): temperatures, and metrics
@@ -293,36 +295,19 @@ def approx_value_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def building_alias_components(staged: DataFrame, max_iterations: int = 100) -> DataFrame:
+def building_alias_components(staged: DataFrame) -> DataFrame:
     """Connected components of building codes linked by shared substations.
 
-    Label propagation over the bipartite building-substation graph: each round
-    gives every substation the smallest label of its buildings and every
-    building the smallest label of its substations, until no label changes.
-    Only the edge list is processed (distinct pairs); the Spark driver sees one
-    count per round.
+    Each substation links its buildings to the first of them, so a substation
+    with many spellings adds few links. Chains of any length are followed to
+    their end.
     """
-    from meterflow.session import cut_lineage
-
-    edges = staged.select("building_code", "itp_code").distinct()
-    edges = cut_lineage(edges)
-    labels = edges.select("building_code").distinct().withColumn("label", F.col("building_code"))
-    for i in range(max_iterations):
-        itp_label = edges.join(labels, "building_code").groupBy("itp_code").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(itp_label, "itp_code")
-            .groupBy("building_code")
-            .agg(F.min("label").alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "building_code").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select("building_code", F.col("label").alias("component"), "component_size")
+    pairs = cut_lineage(staged.select("building_code", "itp_code").distinct())
+    first = pairs.groupBy("itp_code").agg(F.min("building_code").alias("a"))
+    linked = connected_components(pairs.join(first, "itp_code").select("a", F.col("building_code").alias("b")))
+    buildings = pairs.select("building_code").distinct().join(linked.withColumnRenamed("node", "building_code"), "building_code", "left")
+    named = cut_lineage(buildings.select("building_code", F.coalesce("component", "building_code").alias("component")))
+    return named.join(named.groupBy("component").agg(F.count("*").alias("component_size")), "component").select("building_code", "component", "component_size")
 
 
 def cold_hot_mismatch(facts_attr: DataFrame, threshold: float = 0.10) -> DataFrame:

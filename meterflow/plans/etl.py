@@ -3,7 +3,8 @@
 Each step reads what the previous one wrote, so any step can be retried
 alone: registration and core loading append only rows that are not stored
 yet, parsing and enrichment replace whole loads, and publishing rebuilds the
-balances from the facts.
+balances from the facts. A load is marked done after the last step, so a run
+that stops anywhere is completed by the next one.
 """
 
 from __future__ import annotations
@@ -46,27 +47,33 @@ def parse_normalize_loads(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame | N
 
 def enrich_time_features(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame) -> None:
     """Replace the enriched rows of the given loads."""
-    staged = loads.select_loads(wh.read("staged").drop("load_bucket"), load_ids)
+    staged = loads.select_loads(wh.read("staged"), load_ids)
     wh.replace_loads("enriched", parse.enrich_time(staged), load_ids)
 
 
-def staged_for_loading(wh: Warehouse, order=core.BATCH_ORDER) -> DataFrame:
-    """Staged rows with quality ok and load defaults, tagged with the arrival order."""
+def staged_for_loading(wh: Warehouse, load_ids: DataFrame | None = None) -> DataFrame:
+    """Staged rows of the given loads (default: all) with quality ok and load defaults, tagged with the arrival order."""
     reg = wh.read("load_registry").select("load_id", "file_path", "modified_at")
-    ok = wh.read("staged").where(F.col("quality") == "ok").drop("load_bucket")
+    ok = wh.read("staged").where(F.col("quality") == "ok")
+    if load_ids is not None:
+        ok = loads.select_loads(ok, load_ids)
     return parse.apply_load_defaults(ok.join(reg, "load_id"))
 
 
-def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER) -> DataFrame:
-    """Append unseen buildings, substations, meters and first-arrival facts; returns new facts."""
-    staged = staged_for_loading(wh, order)
+def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER, load_ids: DataFrame | None = None) -> DataFrame:
+    """Append unseen buildings, substations, meters and first-arrival facts of the given
+    loads (default: all staged ones); returns new facts."""
+    staged = cut_lineage(staged_for_loading(wh, load_ids))
     b = cut_lineage(core.upsert_buildings(staged, wh.read("buildings"), pipe.districts))
     wh.append("buildings", b)
     i = cut_lineage(core.upsert_itp(staged, wh.read("itp"), order))
     wh.append("itp", i)
     m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order, pipe.meter_key))
     wh.append("meters", m)
-    f = cut_lineage(core.append_new_measurements(wh.read("measurements"), staged, order, pipe.meter_key))
+    stored = wh.read("measurements")
+    if stored is not None:
+        stored = stored.join(staged.select(F.to_date("ts").alias("day")).distinct(), "day", "left_semi")
+    f = cut_lineage(core.append_new_measurements(stored, staged, order, pipe.meter_key))
     wh.append("measurements", f.hint("rebalance", "day"), ("day",))
     return f
 
@@ -75,45 +82,59 @@ def core_facts_with_attributes(wh: Warehouse) -> DataFrame:
     return core.facts_with_attributes(wh.read("measurements"), wh.read("meters"), wh.read("itp"))
 
 
-def publish(wh: Warehouse) -> DataFrame:
+def publish(wh: Warehouse, tz: str = "UTC") -> DataFrame:
     """Rebuild the flat view and both balances from the core model; returns the daily balance.
 
     The daily balance is rolled up from the hourly one, so the facts are
     scanned once per publish.
     """
     wh.overwrite("measurements_flat", bal.measurements_flat(core_facts_with_attributes(wh)))
-    wh.overwrite("hourly_balance", bal.hourly_balance(wh.read("measurements_flat")))
-    wh.overwrite("daily_balance", bal.daily_from_hourly(wh.read("hourly_balance")))
+    wh.overwrite("hourly_balance", bal.hourly_balance(wh.read("measurements_flat"), tz))
+    wh.overwrite("daily_balance", bal.daily_from_hourly(wh.read("hourly_balance"), tz))
     return wh.read("daily_balance")
 
 
+def pending(wh: Warehouse, pipe: Pipeline) -> Pipeline:
+    """The pipeline over the files whose loads are not done yet; other files are not decoded."""
+    done = wh.read("loads_done")
+    return pipe if done is None else pipe.restricted_to(pipe.listing.join(done.select("load_id"), "load_id", "left_anti"))
+
+
+def load_pending(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER) -> DataFrame:
+    """Ingest, parse, enrich and load the files of a ``pending`` pipeline; returns their load ids."""
+    ingest(wh, pipe)
+    ids = parse_normalize_loads(wh, pipe, pipe.listing.select("load_id"))
+    enrich_time_features(wh, pipe, ids)
+    load_core_model(wh, pipe, order, ids)
+    return ids
+
+
 def run_etl(wh: Warehouse, pipe: Pipeline) -> DataFrame:
     """Ingest, parse with quarantine, enrich, load and publish; returns the daily balance.
 
-    Only newly registered loads are parsed, so a second run over unchanged
-    files adds nothing.
+    Only files that no earlier run finished are decoded. A second run over
+    unchanged files adds nothing, and a run after a stop finishes what is left.
     """
-    new = ingest(wh, pipe)
-    ids = parse_normalize_loads(wh, pipe, new.select("load_id"))
-    enrich_time_features(wh, pipe, ids)
-    load_core_model(wh, pipe)
-    return publish(wh)
+    ids = load_pending(wh, pending(wh, pipe), pipe.order)
+    daily = publish(wh, pipe.tz)
+    wh.append("loads_done", ids)
+    return daily
 
 
-def refresh_feature_views(wh: Warehouse) -> DataFrame:
+def refresh_feature_views(wh: Warehouse, tz: str = "UTC", day_start: int = 7, day_end: int = 22) -> DataFrame:
     """Rebuild the calendar and the three feature views; returns the hourly district view."""
     hourly = wh.read("hourly_balance")
-    wh.overwrite("time_attributes", features.time_attributes(features.bounds_of(hourly, "hour")))
-    cal = wh.read("time_attributes")
-    wh.overwrite("ml_daily_by_building", features.ml_daily_by_building(wh.read("daily_balance"), cal))
-    wh.overwrite("ml_hourly_by_building", features.ml_hourly_by_building(hourly, cal))
+    hours = {"day_start": day_start, "day_end": day_end, "tz": tz}
+    wh.overwrite("time_attributes", features.time_attributes(hourly, "hour", **hours))
+    wh.overwrite("ml_daily_by_building", features.ml_by_building(wh.read("daily_balance"), "day", **hours))
+    wh.overwrite("ml_hourly_by_building", features.ml_by_building(hourly, "hour", **hours))
     wh.overwrite("ml_hourly_by_district", features.ml_hourly_by_district(hourly, wh.read("buildings")))
     return wh.read("ml_hourly_by_district").orderBy(F.col("ts").asc(), F.col("district_id").asc_nulls_last())
 
 
 def quality_checkpoint(wh: Warehouse) -> DataFrame:
     """Run the staged suite per load; append results and offending samples to the quality store."""
-    staged = wh.read("staged").drop("load_bucket").select(*quality.SUITE_COLUMNS)
+    staged = wh.read("staged")
     run_at = F.current_timestamp()
     report = cut_lineage(quality.staged_suite(staged).withColumn("run_at", run_at))
     wh.append("quality_results", report)

@@ -8,6 +8,7 @@ once per pipeline object; nothing runs until an output is read or written.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,8 @@ class Pipeline:
     is the business time zone: naive reading times are wall times there and
     hour / day buckets and calendar attributes follow it (default UTC).
     ``meter_key`` is ``"code"`` (a meter is its code) or ``"itp_code_metric"``
-    (a meter is its substation, code and metric).
+    (a meter is its substation, code and metric). ``day_start`` and ``day_end``
+    are the hours between which the calendar says day.
     """
 
     def __init__(
@@ -71,6 +73,8 @@ class Pipeline:
         materialize: bool = True,
         tz: str = "UTC",
         meter_key: str = "code",
+        day_start: int = 7,
+        day_end: int = 22,
     ):
         if file_filter is not None:
             meter_sheets = meter_sheets.where(file_filter)
@@ -84,11 +88,22 @@ class Pipeline:
         self.materialize = materialize
         self.tz = tz
         self.meter_key = meter_key
+        self.hours = {"day_start": day_start, "day_end": day_end, "tz": tz}
 
     @classmethod
     def from_inputs(cls, inputs: Inputs, **kw) -> "Pipeline":
         return cls(inputs.meter_sheets, inputs.drop_files, inputs.building_registry, **kw)
 
+    def restricted_to(self, listing: DataFrame) -> "Pipeline":
+        """This pipeline over the files of ``listing`` (rows of :attr:`listing`) only."""
+        only = copy(self)
+        only.__dict__ = {k: v for k, v in vars(self).items() if not isinstance(getattr(type(self), k, None), cached_property)}
+        only.listing = cut_lineage(listing)
+        files = only.listing.select("file_path")
+        only.meter_sheets = self.meter_sheets.join(files, "file_path", "left_semi")
+        only.drop_files = self.drop_files.join(files, "file_path", "left_semi")
+        return only
+
     # sources and registry
     @cached_property
     def raw(self) -> DataFrame:
@@ -131,7 +146,7 @@ class Pipeline:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return parse.enrich_time(self.parsed)
+        return parse.enrich_time(self.gated)
 
     # core model
     @cached_property
@@ -175,15 +190,15 @@ class Pipeline:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return features.time_attributes(features.bounds_of(self.hourly, "hour"), tz=self.tz)
+        return features.time_attributes(self.hourly, "hour", **self.hours)
 
     @cached_property
     def ml_daily_by_building(self) -> DataFrame:
-        return features.ml_daily_by_building(self.daily, self.calendar)
+        return features.ml_by_building(self.daily, "day", **self.hours)
 
     @cached_property
     def ml_hourly_by_building(self) -> DataFrame:
-        return features.ml_hourly_by_building(self.hourly, self.calendar)
+        return features.ml_by_building(self.hourly, "hour", **self.hours)
 
     @cached_property
     def ml_hourly_by_district(self) -> DataFrame:

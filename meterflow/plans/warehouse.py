@@ -1,44 +1,52 @@
 """Parquet tables under one warehouse root (stage, core, published and quality layers).
 
-Plain Parquet has no transactions, so every write step is made safe to
-retry: appends are of rows anti-joined against the table (and materialized
-before the append), replacements overwrite whole partitions, and published
-tables are fully rebuilt.
+Plain Parquet has no transactions, so every write step can be run again after a
+stop: appends are of rows anti-joined against the table (and materialized before
+the append), replaced loads are removed and written anew, and published tables
+are fully rebuilt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.session import cut_lineage
 
-LOAD_BUCKET = "load_bucket"
+LOAD_BATCH = "load_batch"
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class Warehouse:
     """Named Parquet tables below ``root``.
 
-    Staged and enriched rows are partitioned by ``load_bucket`` (a hash of
-    the load id into ``load_buckets`` buckets) so that replacing a few loads
-    rewrites a few partitions rather than the table, without creating one
-    folder per file. Facts are partitioned by reading day.
+    Staged and enriched rows are partitioned by the batch that wrote them, so new
+    loads are appended and a replacement rewrites only the batches that hold the
+    replaced loads. Facts are partitioned by reading day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, load_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.load_buckets = load_buckets
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
+        """The table, or None where nothing has been written to it yet."""
+        table = self._read(name)
+        return None if table is None else table.drop(LOAD_BATCH)
+
+    def _read(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() and e.getCondition().startswith(_ABSENT):
+                return None
+            raise
 
     def append(self, name: str, df: DataFrame, partition_by=()) -> None:
         w = df.write.mode("append")
@@ -52,34 +60,32 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def bucket_of(self, load_id) -> F.Column:
-        return F.pmod(F.xxhash64(load_id), F.lit(self.load_buckets)).cast("int")
-
     def replace_loads(self, name: str, fresh: DataFrame, load_ids: DataFrame) -> None:
         """Replace the rows of ``load_ids`` in table ``name`` by ``fresh``.
 
-        Only the buckets of those loads are rewritten (dynamic partition
-        overwrite). A bucket left with no rows is overwritten with an empty
-        file, because a dynamic overwrite with no rows keeps the old partition.
-        Running the same replacement twice gives the same table.
+        Loads that the table doesn't hold are only appended. Otherwise the batches
+        that hold them are rewritten without them first. Running the same
+        replacement again, after a stop too, gives the same rows.
         """
-        ids = load_ids.select("load_id").distinct().withColumn(LOAD_BUCKET, self.bucket_of(F.col("load_id")))
-        fresh = fresh.withColumn(LOAD_BUCKET, self.bucket_of(F.col("load_id")))
-        existing = self.read(name)
-        if existing is None:
-            self.overwrite(name, fresh.hint("rebalance", LOAD_BUCKET), (LOAD_BUCKET,))
-            return
-        touched = ids.select(LOAD_BUCKET).distinct()
-        kept = existing.join(touched, LOAD_BUCKET, "left_semi").join(ids.select("load_id"), "load_id", "left_anti")
-        content = cut_lineage(kept.unionByName(fresh.select(*existing.columns)))
+        fresh = cut_lineage(fresh)
+        existing = self._read(name)
+        if existing is not None:
+            ids = load_ids.select("load_id").distinct()
+            touched = cut_lineage(existing.join(ids, "load_id", "left_semi").select(LOAD_BATCH).distinct())
+            if not touched.isEmpty():
+                self._remove(name, existing.join(touched, LOAD_BATCH, "left_semi"), touched, ids)
+        batch = F.lit(f"b{uuid.uuid4().hex}")
+        self.append(name, fresh.coalesce(self.spark.sparkContext.defaultParallelism).withColumn(LOAD_BATCH, batch), (LOAD_BATCH,))
+
+    def _remove(self, name: str, rows: DataFrame, touched: DataFrame, ids: DataFrame) -> None:
+        kept = cut_lineage(rows.join(ids, "load_id", "left_anti"))
         (
-            content.hint("rebalance", LOAD_BUCKET).write.mode("overwrite")
+            kept.hint("rebalance", LOAD_BATCH).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_BUCKET)
+            .partitionBy(LOAD_BATCH)
             .parquet(self.path(name))
         )
-        # Buckets that ended up empty: at most ``load_buckets`` ids reach the Spark driver.
-        emptied = touched.join(content.select(LOAD_BUCKET).distinct(), LOAD_BUCKET, "left_anti")
-        empty = content.limit(0).drop(LOAD_BUCKET)
-        for row in emptied.collect():
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_BUCKET}={row[LOAD_BUCKET]}")
+        # A dynamic overwrite keeps partitions that get no rows, so emptied batches are overwritten by name.
+        empty = kept.limit(0).drop(LOAD_BATCH)
+        for row in touched.join(kept.select(LOAD_BATCH).distinct(), LOAD_BATCH, "left_anti").toLocalIterator():
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_BATCH}={row[LOAD_BATCH]}")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,7 +33,10 @@ RAW_ROW_SCHEMA = StructType(
     ]
 )
 
-_CONTROL_BYTES = bytes(range(0x00, 0x09))
+_CONTROL_BYTES = re.compile(rb"[\x00-\x08]")
+_LONE_CR = re.compile(r"\r(?!\n)")
+#: Rows of decoded cells that a task holds at once.
+ROWS_PER_FRAME = 5000
 
 
 def decode_text(content: bytes) -> str:
@@ -39,7 +44,7 @@ def decode_text(content: bytes) -> str:
     try:
         return content.decode("utf-8-sig")
     except UnicodeDecodeError:
-        return content.decode("cp1251")
+        return content.decode("cp1251", errors="replace")
 
 
 def split_records(content: bytes | None):
@@ -50,54 +55,45 @@ def split_records(content: bytes | None):
     """
     if content is None:
         return None, [], "no content"
-    if any(b in _CONTROL_BYTES for b in content):
+    if _CONTROL_BYTES.search(content):
         return None, [], "binary content"
     if len(content) == 0:
         return None, [], None
     text = decode_text(content)
     first_line = text.split("\n", 1)[0]
+    # A lone CR is part of its field, but the csv module ends a record there. Byte 1 can't occur here, so it stands in.
+    text = _LONE_CR.sub("\x01", text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     sep = ";" if ";" in first_line else ","
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=False)
     headers = None
     records = []
     for rec in reader:
-        if not rec:
-            continue
+        rec = [c.replace("\x01", "\r") for c in rec] or [""]
         if headers is None:
-            headers = list(rec)
+            headers = rec
             continue
         records.append([c if c != "" else None for c in rec])
     return headers, records, None
 
 
+def _rows_of(path: str, content: bytes | None) -> Iterator[tuple]:
+    try:
+        headers, records, error = split_records(None if content is None else bytes(content))
+    except (csv.Error, ValueError) as e:
+        headers, records, error = None, [], f"unreadable: {e}"
+    if error is not None or not records:
+        yield path, None, headers, None, error
+    for i, record in enumerate(records, start=1):
+        yield path, i, headers, record, None
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        paths, nums, heads, cells, errors = [], [], [], [], []
-        for path, content in zip(pdf["file_path"], pdf["content"]):
-            raw = None if content is None else bytes(content)
-            headers, records, error = split_records(raw)
-            if error is not None or not records:
-                paths.append(path)
-                nums.append(None)
-                heads.append(headers)
-                cells.append(None)
-                errors.append(error)
-                continue
-            for i, rec in enumerate(records, start=1):
-                paths.append(path)
-                nums.append(i)
-                heads.append(headers)
-                cells.append(rec)
-                errors.append(None)
-        yield pd.DataFrame(
-            {
-                "file_path": paths,
-                "row_num": pd.array(nums, dtype="Int32"),
-                "headers": heads,
-                "cells": cells,
-                "error": errors,
-            }
-        )
+        rows = (row for path, content in zip(pdf["file_path"], pdf["content"]) for row in _rows_of(path, content))
+        while part := list(islice(rows, ROWS_PER_FRAME)):
+            frame = pd.DataFrame(part, columns=RAW_ROW_SCHEMA.names, dtype=object)
+            yield frame.assign(row_num=frame["row_num"].astype("Int32"))
 
 
 def scan_csv_exports(drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import balances as bal
-from meterflow.operators import core, parse
+from meterflow.operators import core, loads, parse
 from meterflow.plans import etl
 from meterflow.plans.pipeline import Inputs, Pipeline
 from meterflow.plans.warehouse import Warehouse
-from meterflow.session import cut_lineage, table_path
+from meterflow.session import cut_lineage, is_folder, table_path
 from meterflow.sources.csv_scan import scan_csv_exports
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, is_eligible
 from meterflow.sources.sheets import scan_workbooks
@@ -33,12 +33,10 @@ def file_stream(reader, data_dir: str, name: str) -> DataFrame:
     folder and filtering on that name; a table stored as a folder is watched
     directly, and every new part file arrives as new rows.
     """
-    import os
-
     path = table_path(data_dir, name)
-    if os.path.isdir(path):
+    if is_folder(SparkSession.getActiveSession(), path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(data_dir)
 
 
 def refresh_touched_days(wh: Warehouse, days: DataFrame) -> None:
@@ -62,13 +60,11 @@ def process_drop_batch(wh: Warehouse, inputs: Inputs, batch: DataFrame, root: st
     balances of the days the batch's readings touch."""
     listing = cut_lineage(batch.where(is_eligible(F.col("file_path"), root)))
     sheets = inputs.meter_sheets.join(listing.select("file_path"), "file_path", "left_semi")
-    pipe = Pipeline(sheets, listing, inputs.building_registry, root=root, order=core.STREAM_ORDER)
-    new = etl.ingest(wh, pipe)
-    ids = etl.parse_normalize_loads(wh, pipe, new.select("load_id"))
-    etl.enrich_time_features(wh, pipe, ids)
-    etl.load_core_model(wh, pipe, core.STREAM_ORDER)
+    pipe = etl.pending(wh, Pipeline(sheets, listing, inputs.building_registry, root=root, order=core.STREAM_ORDER))
+    ids = etl.load_pending(wh, pipe, core.STREAM_ORDER)
     touched = pipe.staged.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day")).distinct()
     refresh_touched_days(wh, cut_lineage(touched))
+    wh.append("loads_done", ids)
 
 
 def incremental_drop_stream(spark: SparkSession, inputs: Inputs, run_dir: str, root: str = DEFAULT_DROP_ROOT,
@@ -100,9 +96,10 @@ STAGED_STREAM_COLUMNS = ("load_id", "row_num", "source_file", "ts", "value", "qu
 def stream_staged_readings(spark: SparkSession, inputs: Inputs, run_dir: str, root: str = DEFAULT_DROP_ROOT) -> DataFrame:
     """Parse arriving sheet rows and CSV exports into gated staged rows.
 
-    Each micro-batch is written to its own ``batch=<id>`` folder in overwrite
-    mode, so a re-run batch replaces its own output (exactly-once sink).
-    Load ids come from the drop listing.
+    Load ids come from the drop listing. Rows that arrive before their file is
+    listed wait in the run folder and are tried again with every later batch.
+    Bad rows are written to ``quarantine`` too. Each micro-batch overwrites its own
+    ``batch=<id>`` folders, so a re-run batch replaces its output.
     """
     sink = f"{run_dir}/staged"
     sheets = file_stream(spark.readStream.schema(inputs.meter_sheets.schema), inputs.data_dir, "meter_sheets")
@@ -110,9 +107,16 @@ def stream_staged_readings(spark: SparkSession, inputs: Inputs, run_dir: str, ro
     raw = scan_workbooks(sheets, root).unionByName(scan_csv_exports(files, root))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pipe = Pipeline(inputs.meter_sheets.limit(0), inputs.drop_files, root=root, materialize=False)
-        parsed = parse.parse_readings(batch, pipe.listing)
-        gated = parse.gate_staged(parsed).select(*STAGED_STREAM_COLUMNS)
+        waiting = f"{run_dir}/waiting/batch={batch_id - 1}"
+        if is_folder(spark, waiting):
+            batch = batch.unionByName(spark.read.schema(batch.schema).parquet(waiting))
+        batch = cut_lineage(batch)
+        listed = inputs.table("drop_files").join(batch.select("file_path").distinct(), "file_path", "left_semi")
+        listing = cut_lineage(loads.eligible_listing(listed, root))
+        late = batch.join(listing.select("file_path"), "file_path", "left_anti")
+        late.write.mode("overwrite").parquet(f"{run_dir}/waiting/batch={batch_id}")
+        gated = cut_lineage(parse.gate_staged(parse.parse_readings(batch, listing)).select(*STAGED_STREAM_COLUMNS))
+        gated.where(F.col("quality") == "bad").write.mode("overwrite").parquet(f"{run_dir}/quarantine/batch={batch_id}")
         gated.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     query = (
