@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.codes import normalize_entity_code, normalize_meter_code, normalize_metric
 from meterflow.functions.numbers import parse_number
-from meterflow.functions.timestamps import coerce_timestamp, parse_iso_timestamp
+from meterflow.functions.timestamps import coerce_timestamp, parse_iso_timestamp, utc_to_local
 from meterflow.functions.units import canonicalize_metric_unit, is_reasonable_value, normalize_unit
 from meterflow.operators import balances as bal
 from meterflow.operators import core, loads, models, parse, quality, reports
+from meterflow.operators.features import attach_time_attributes as attach
 from meterflow.operators.registry import building_district_map as _district_map
 from meterflow.operators.registry import registry_district_conflicts as _district_conflicts
 from meterflow.plans import etl
@@ -32,6 +33,8 @@ from meterflow.sources.sheets import scan_workbooks as _scan_workbooks
 GLOB_PATTERNS = ("*.xlsx", "*.csv", "ведомость*", "")
 HISTORY_CUTOFF = "2025-01-01"           # folders before this day form the existing state
 REPROCESS_FOLDER = "2025-01-15"          # day folder whose loads are re-run
+WITHDRAWN_RANGE = ("2025-01-01", "2025-01-31")
+BUSINESS_ZONE = "Europe/Moscow"
 BACKFILL_RANGE = ("2024-12-01", "2024-12-31")
 FORECAST_HORIZON = ("2025-03-25 00:00:00", "2025-03-31 23:00:00")
 RISK_SPLIT = "2025-02-15 00:00:00"
@@ -94,8 +97,6 @@ def district_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_time_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _pipeline(spark, data_dir)
-    from meterflow.operators.features import attach_time_attributes as attach
-
     rows = p.hourly.select("building_code", F.col("hour").alias("ts"), "supply")
     return attach(rows, "ts").select(
         "building_code", "ts", "supply", "day_night", "month", "season", "is_weekend"
@@ -524,7 +525,38 @@ def meter_counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cold_hot_mismatch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cold_hot_mismatch(_pipeline(spark, data_dir).facts_attr)
+    """Substation days on which cold-water inlet and hot-water building meter disagree by more than 10 %."""
+    return reports.cold_hot_mismatch(_inputs(spark, data_dir).table("water_meter_readings"))
+
+
+def pump_stop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substation hours in which the pump stands still while supply flows."""
+    return reports.pump_stop_hours(_pipeline(spark, data_dir).facts_attr)
+
+
+def building_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical code of every building spelling, as the building register has it."""
+    p = _pipeline(spark, data_dir)
+    return reports.building_alias_resolution(reports.building_alias_components(p.staged), p.building_registry)
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full run, then take the files of one month's folders back out; returns the daily balance."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "withdraw")
+    etl.run_etl(wh, p)
+    first, last = (F.lit(d).cast("date") for d in WITHDRAWN_RANGE)
+    return etl.set_withdrawn(wh, p, p.listing.where(drop.folder_day(F.col("file_path")).between(first, last)))
+
+
+def publish_local_time_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly balances with calendar attributes in the business time zone."""
+    p, wh = _pipeline(spark, data_dir, tz=BUSINESS_ZONE), _warehouse(spark, "local")
+    etl.run_etl(wh, p)
+    hourly = attach(wh.read("hourly_balance"), "hour", **p.hours)
+    return hourly.select(
+        "building_code", "hour", F.to_date(utc_to_local(F.col("hour"), BUSINESS_ZONE)).alias("local_day"),
+        "supply", "return", "consumption", "loss", "day_night", "month", "season", "is_weekend",
+    )
 
 
 # --- learned jobs ---------------------------------------------------------------------

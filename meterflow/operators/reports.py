@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterflow.functions.codes import normalize_metric
+from meterflow.functions.codes import normalize_entity_code, normalize_metric
 from meterflow.functions.units import canonicalize_metric_unit, normalize_unit
 from meterflow.operators.balances import BALANCE_METRICS, daily_from_hourly
 from meterflow.operators.components import connected_components
@@ -310,56 +310,79 @@ def building_alias_components(staged: DataFrame) -> DataFrame:
     return named.join(named.groupBy("component").agg(F.count("*").alias("component_size")), "component").select("building_code", "component", "component_size")
 
 
-def cold_hot_mismatch(facts_attr: DataFrame, threshold: float = 0.10) -> DataFrame:
-    """Days where a cold-water substation export and the hot-water meters of the
-    same substation disagree on consumption by more than ``threshold``.
+def cold_hot_mismatch(readings: DataFrame, threshold: float = 0.10, min_hours: int = 12) -> DataFrame:
+    """Substation days where the cold-water inlet and the building's hot-water meter disagree
+    by more than ``threshold`` of the larger volume: ``itp_code, day, hours, cold_m3, hot_m3, rel_diff``.
 
-    Cold-water exports carry no identity columns, so their meter code is the
-    file name (``ХВС <building>-<substation> ...``); hot-water substation codes
-    end in ``<building>_<substation>``. Both sides are summed per substation
-    key and UTC day and compared relative to the larger of the two.
+    Only hours that both meters reported are summed, and a day needs ``min_hours`` of
+    them. Missing and negative volumes don't count; of repeated messages for an
+    hour, the last received does.
     """
-    consumption = facts_attr.where(F.col("metric") == "CONSUMPTION")
-    cold_key = F.regexp_extract(F.lower("meter_code"), r"хвс\s*(\d+)[-_ ](\d+)", 0)
-    cold = (
-        consumption.withColumn("key", F.regexp_replace(F.regexp_extract(cold_key, r"(\d+)[-_ ](\d+)", 0), r"[-_ ]", "-"))
-        .where(F.col("key") != "")
-        .groupBy("key", F.date_trunc("day", "ts").alias("day"))
-        .agg(F.sum("value").alias("cold_consumption"))
+    channel = F.lower(F.trim("channel"))
+    hourly = (
+        readings.where((F.col("volume_m3") >= 0) & ~F.isnan("volume_m3"))
+        .groupBy(normalize_entity_code(F.col("itp_label")).alias("itp_code"), F.date_trunc("hour", "read_at").alias("hour"))
+        .agg(*(F.max(F.when(channel == name, F.struct("received_at", "reading_id", "volume_m3")))["volume_m3"].alias(side) for side, name in (("cold", "хвс итп"), ("hot", "одпу гвс"))))
+        .where(F.col("cold").isNotNull() & F.col("hot").isNotNull())
     )
-    hot_key = F.regexp_extract("itp_code", r"(\d+)_(\d+)$", 0)
-    hot = (
-        consumption.where(~F.lower("meter_code").contains("хвс"))
-        .withColumn("key", F.replace(hot_key, F.lit("_"), F.lit("-")))
-        .where(F.col("key") != "")
-        .groupBy("key", F.date_trunc("day", "ts").alias("day"))
-        .agg(F.sum("value").alias("hot_consumption"))
+    daily = hourly.groupBy("itp_code", F.date_trunc("day", "hour").alias("day")).agg(
+        F.count("*").alias("hours"), F.sum("cold").alias("cold_m3"), F.sum("hot").alias("hot_m3")
     )
-    scale = F.greatest(F.abs("cold_consumption"), F.abs("hot_consumption"))
-    return (
-        cold.join(hot, ["key", "day"])
-        .withColumn("rel_diff", F.when(scale > 0, F.abs(F.col("cold_consumption") - F.col("hot_consumption")) / scale).otherwise(0.0))
-        .where(F.col("rel_diff") > threshold)
-        .select(F.col("key").alias("itp_key"), "day", "cold_consumption", "hot_consumption", "rel_diff")
+    larger = F.greatest("cold_m3", "hot_m3")
+    difference = F.when(larger > 0, F.abs(F.col("cold_m3") - F.col("hot_m3")) / larger).otherwise(0.0)
+    return daily.withColumn("rel_diff", difference).where((F.col("hours") >= min_hours) & (F.col("rel_diff") > threshold))
+
+
+def pump_stop_hours(facts_attr: DataFrame, running: float = 0.5) -> DataFrame:
+    """Hours in which a pump's runtime counter rises by less than ``running`` while its substation's supply flows:
+    ``itp_code, meter_code, hour, counter, rise, supply``.
+
+    The rise is measured against the hour before; without a reading there, or with a
+    falling counter, nothing is said about the hour.
+    """
+    facts = facts_attr.withColumn("hour", F.date_trunc("hour", "ts"))
+    counters = facts.where(F.col("metric") == "PUMP_RUNTIME_HOURS").groupBy("itp_code", "meter_code", "hour").agg(F.max_by("value", "ts").alias("counter"))
+    before = Window.partitionBy("meter_code").orderBy("hour")
+    rises = counters.withColumn("rise", F.when(F.lag("hour").over(before) == F.col("hour") - F.expr("INTERVAL 1 HOUR"), F.col("counter") - F.lag("counter").over(before)))
+    supply = facts.where(F.col("metric") == "SUPPLY").groupBy("itp_code", "hour").agg(F.sum("value").alias("supply"))
+    still = rises.where((F.col("rise") >= 0) & (F.col("rise") < running))
+    return still.join(supply.where("supply > 0"), ["itp_code", "hour"]).select("itp_code", "meter_code", "hour", "counter", "rise", "supply")
+
+
+def building_alias_resolution(components: DataFrame, registry: DataFrame) -> DataFrame:
+    """One canonical code for all spellings of a building: ``building_code, canonical_code, record_id, unom``.
+
+    It is the code of the latest register record that names any of the spellings, else
+    the component's smallest code.
+    """
+    records = registry.select(normalize_entity_code(F.col("building_label")).alias("building_code"), "valid_from", "record_id", "unom")
+    latest = F.max(F.struct("valid_from", "record_id", F.col("building_code").alias("code"), "unom")).alias("latest")
+    named = components.join(records, "building_code").groupBy("component").agg(latest)
+    return components.join(named, "component", "left").select(
+        "building_code", F.coalesce("latest.code", "component").alias("canonical_code"), "latest.record_id", "latest.unom"
     )
 
 
 COUNTER_METRICS = ("PUMP_RUNTIME_HOURS",)
 
 
-def counter_resets(facts_attr: DataFrame, metrics=COUNTER_METRICS, min_drop: float = 0.0) -> DataFrame:
-    """Facts of cumulative-counter meters whose value is lower than the meter's
-    previous fact: ``meter_code, building_code, prev_ts, ts, prev_value, value, drop``.
+def counter_resets(facts_attr: DataFrame, metrics=COUNTER_METRICS, max_share: float = 0.5) -> DataFrame:
+    """Facts at which a cumulative counter starts again from a lower level:
+    ``meter_code, building_code, prev_ts, ts, prev_value, value, drop``.
 
-    A counter that only grows (pump runtime hours) dropping means it was
-    replaced, reset or misread. The window is partitioned by meter, whose rows
-    are bounded by its hours in the covered span.
+    The value must fall below ``max_share`` of both readings before it, and the next
+    reading must go on from there. A single spike or dip is no reset. The window is
+    partitioned by meter, whose rows are bounded by its hours in the covered span.
     """
     w = Window.partitionBy("meter_code").orderBy("ts")
-    counters = facts_attr.where(F.col("metric").isin(*metrics)).select("meter_code", "building_code", "ts", "value")
-    with_prev = counters.withColumn("prev_ts", F.lag("ts").over(w)).withColumn("prev_value", F.lag("value").over(w))
+    counters = facts_attr.where(F.col("metric").isin(*metrics) & (F.col("value") >= 0)).select("meter_code", "building_code", "ts", "value")
+    around = counters.select(
+        "*", F.lag("ts").over(w).alias("prev_ts"), F.lag("value").over(w).alias("prev_value"),
+        F.lag("value", 2).over(w).alias("_earlier"), F.lead("value").over(w).alias("_next"),
+    )
+    level = max_share * F.least("prev_value", F.coalesce("_earlier", "prev_value"))
     return (
-        with_prev.where(F.col("prev_value").isNotNull() & (F.col("prev_value") - F.col("value") > min_drop))
+        around.where((F.col("value") < level) & (F.col("_next") >= F.col("value")) & (F.col("_next") < level))
         .withColumn("drop", F.col("prev_value") - F.col("value"))
         .select("meter_code", "building_code", "prev_ts", "ts", "prev_value", "value", "drop")
     )

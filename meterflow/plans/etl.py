@@ -57,6 +57,9 @@ def staged_for_loading(wh: Warehouse, load_ids: DataFrame | None = None) -> Data
     ok = wh.read("staged").where(F.col("quality") == "ok")
     if load_ids is not None:
         ok = loads.select_loads(ok, load_ids)
+    withdrawn = wh.read("loads_withdrawn")
+    if withdrawn is not None:
+        ok = ok.join(withdrawn, "load_id", "left_anti")
     return parse.apply_load_defaults(ok.join(reg, "load_id"))
 
 
@@ -121,6 +124,22 @@ def run_etl(wh: Warehouse, pipe: Pipeline) -> DataFrame:
     return daily
 
 
+def set_withdrawn(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame) -> DataFrame:
+    """Make ``load_ids`` the withdrawn loads and rebuild the core model and balances without them.
+
+    The result is as if they had never arrived. Their registry and staged rows stay,
+    so a later call with fewer ids restores the others. Unknown ids change nothing.
+    """
+    wh.overwrite("loads_withdrawn", cut_lineage(load_ids.select("load_id").distinct()))
+    staged = cut_lineage(staged_for_loading(wh))
+    wh.overwrite("buildings", core.upsert_buildings(staged, None, pipe.districts))
+    wh.overwrite("itp", core.upsert_itp(staged, None, pipe.order))
+    wh.overwrite("meters", core.upsert_meters(staged, None, pipe.order, pipe.meter_key))
+    facts = core.append_new_measurements(None, staged, pipe.order, pipe.meter_key)
+    wh.overwrite("measurements", facts.hint("rebalance", "day"), ("day",))
+    return publish(wh, pipe.tz)
+
+
 def refresh_feature_views(wh: Warehouse, tz: str = "UTC", day_start: int = 7, day_end: int = 22) -> DataFrame:
     """Rebuild the calendar and the three feature views; returns the hourly district view."""
     hourly = wh.read("hourly_balance")

@@ -46,3 +46,39 @@ def test_alias_components(spark):
     )
     got = {r["building_code"]: (r["component"], r["component_size"]) for r in reports.building_alias_components(staged).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2)}
+
+
+def test_a_spike_or_dip_is_no_reset(spark):
+    series = {"spike": [10, 99999, 11, 12], "dip": [10, 11, 0, 12, 13], "noise": [100, 99.5, 100, 101], "reset": [50, 51, 0, 1, 2]}
+    rows = [(m, "B", T(2025, 1, 1, h), float(v), "PUMP_RUNTIME_HOURS") for m, values in series.items() for h, v in enumerate(values)]
+    facts = spark.createDataFrame(rows, "meter_code string, building_code string, ts timestamp, value double, metric string")
+    assert [(r.meter_code, r.value) for r in reports.counter_resets(facts).collect()] == [("reset", 0.0)]
+
+
+def test_pump_stop_hours(spark):
+    pump = [(0, 10.0), (1, 11.0), (2, 11.2), (4, 11.2), (5, 11.2), (6, 3.0)]
+    rows = [("I", "p", T(2025, 1, 1, h, 5), v, "PUMP_RUNTIME_HOURS") for h, v in pump]
+    rows += [("I", "s", T(2025, 1, 1, h), 2.0, "SUPPLY") for h in (0, 1, 2, 4, 6)] + [("J", "s2", T(2025, 1, 1, 5), 2.0, "SUPPLY")]
+    facts = spark.createDataFrame(rows, "itp_code string, meter_code string, ts timestamp, value double, metric string")
+    assert [(r.hour, r.counter, r.supply) for r in reports.pump_stop_hours(facts).collect()] == [(T(2025, 1, 1, 2), 11.2, 2.0)]
+
+
+def test_cold_and_hot_are_compared_on_shared_hours(spark):
+    rows = []
+    for day, (cold, hot) in enumerate([(10.0, 10.5), (10.0, 5.0)], 1):
+        for hour in range(14):
+            rows.append(("ИТП-1-1", "хвс итп ", T(2025, 1, day, hour), cold))
+            if hour != 3:
+                rows.append(("итп 1-1", "ОДПУ ГВС", T(2025, 1, day, hour), hot))
+    rows += [("ИТП-1-1", "ОДПУ ГВС", T(2025, 1, 2, 3), None), ("ИТП-1-1", "ОДПУ ГВС", T(2025, 1, 2, 20), 99.0)]
+    readings = spark.createDataFrame([(i, *r, r[2]) for i, r in enumerate(rows)], "reading_id long, itp_label string, channel string, read_at timestamp, volume_m3 double, received_at timestamp")
+    got = reports.cold_hot_mismatch(readings).collect()
+    assert [(r.day, r.hours, r.cold_m3, r.hot_m3, r.rel_diff) for r in got] == [(T(2025, 1, 2), 13, 130.0, 65.0, 0.5)]
+
+
+def test_alias_resolution_follows_the_latest_record(spark):
+    components = spark.createDataFrame([("A", "A"), ("B", "A"), ("C", "C")], "building_code string, component string")
+    records = [(1, 10, "B", T(2024, 1, 1)), (2, None, "b", T(2025, 1, 1)), (3, 11, "A", T(2024, 6, 1)), (4, 12, "Z", T(2026, 1, 1))]
+    registry = spark.createDataFrame(records, "record_id long, unom long, building_label string, valid_from timestamp")
+    got = sorted(tuple(r) for r in reports.building_alias_resolution(components, registry).collect())
+    assert got == [("A", "B", 2, None), ("B", "B", 2, None), ("C", "C", None, None)]

@@ -68,3 +68,15 @@ def test_odd_csv_content():
     assert split_records("h;i\r\n\r\nа\x98".encode("cp1251", "replace") + b"\x98\xff;2\r\n")[1][0] == [None]
     assert split_records(b"h;i\nx\ry;2\n")[1] == [["x\ry", "2"]]
     assert len(split_records(b"h;i\n" + b"a" * 200_000 + b";2\n")[1][0][0]) == 200_000
+
+
+def test_withdrawn_loads_leave_no_trace_and_can_return(spark, data_root):
+    inputs = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    wh, pipe = Warehouse(spark, tempfile.mkdtemp(prefix="withdraw-")), Pipeline.from_inputs(inputs)
+    columns = ["building_code", "day", F.round("supply", 6), F.round("return", 6)]
+    before = rows(etl.run_etl(wh, pipe), *columns)
+    taken = F.col("file_path") < "/data/raw/2025-01-01"
+    without = rows(Pipeline.from_inputs(inputs, file_filter=~taken).daily, *columns)
+    assert rows(etl.set_withdrawn(wh, pipe, pipe.listing.where(taken)), *columns) == without != before
+    assert rows(etl.run_etl(wh, Pipeline.from_inputs(inputs)), *columns) == without
+    assert rows(etl.set_withdrawn(wh, pipe, pipe.listing.limit(0)), *columns) == before
