@@ -40,8 +40,8 @@ def coerce_timestamp(col: Column, day_first: bool = False, tz: str = "UTC") -> C
     Accepted: ISO 8601 (an offset is converted to UTC, naive times are UTC),
     ``yyyy/M/d``, and ``a.b.yyyy`` / ``a/b/yyyy`` / ``a-b-yyyy`` with an
     optional ``H:mm[:ss]``, read month-first when that is a valid date and
-    day-first otherwise (``day_first`` swaps the preference). So 01.04.2025
-    is 4 January and 13.04.2025 is 13 April. Bare times, bare numbers,
+    day-first otherwise (``day_first`` swaps the preference for dates with
+    dots). So 01.04.2025 is 4 January and 13.04.2025 is 13 April. Bare times, bare numbers,
     impossible dates and words give NULL. Naive times are wall times in
     ``tz`` (default UTC). Requires the session time zone UTC.
     """
@@ -50,11 +50,13 @@ def coerce_timestamp(col: Column, day_first: bool = False, tz: str = "UTC") -> C
     dotted = F.translate(s, "/-", "..")
     month_first = F.try_to_timestamp(dotted, F.lit("M.d.yyyy[ H:mm[:ss]]"))
     day_first_ts = F.try_to_timestamp(dotted, F.lit("d.M.yyyy[ H:mm[:ss]]"))
-    first, second = (day_first_ts, month_first) if day_first else (month_first, day_first_ts)
+    either = F.coalesce(month_first, day_first_ts)
+    if day_first:
+        either = F.when(s.contains("."), F.coalesce(day_first_ts, month_first)).otherwise(either)
     parsed = (
         F.when(s.rlike(_ISO), s.try_cast("timestamp"))
         .when(s.rlike(_YMD), F.try_to_timestamp(s, F.lit("yyyy/M/d[ H:mm[:ss]]")))
-        .when(s.rlike(_ABY), F.coalesce(first, second))
+        .when(s.rlike(_ABY), either)
     )
     if tz in ("UTC", "Etc/UTC", "Z"):
         return parsed

@@ -34,6 +34,7 @@ GLOB_PATTERNS = ("*.xlsx", "*.csv", "ведомость*", "")
 HISTORY_CUTOFF = "2025-01-01"           # folders before this day form the existing state
 REPROCESS_FOLDER = "2025-01-15"          # day folder whose loads are re-run
 WITHDRAWN_RANGE = ("2025-01-01", "2025-01-31")
+SOURCE_HEADERS = {"meter": ("счётчик",), "date": ("date",), "time": ("time",)}
 BUSINESS_ZONE = "Europe/Moscow"
 BACKFILL_RANGE = ("2024-12-01", "2024-12-31")
 FORECAST_HORIZON = ("2025-03-25 00:00:00", "2025-03-31 23:00:00")
@@ -159,8 +160,15 @@ def append_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_core_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes buildings, itp, meters and measurements; returns facts with their meter's attributes."""
-    p = _pipeline(spark, data_dir)
-    wh = _warehouse(spark, "core")
+    return _load_core(_warehouse(spark, "core"), _pipeline(spark, data_dir))
+
+
+def load_with_source_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the core model with named headers where keywords misread a layout, and dotted dates day first."""
+    return _load_core(_warehouse(spark, "mapped"), _pipeline(spark, data_dir, source_headers=SOURCE_HEADERS, day_first=True))
+
+
+def _load_core(wh: Warehouse, p: Pipeline) -> DataFrame:
     new = etl.ingest(wh, p)
     ids = etl.parse_normalize_loads(wh, p, new.select("load_id"))
     etl.enrich_time_features(wh, p, ids)
@@ -534,6 +542,14 @@ def pump_stop_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pump_stop_hours(_pipeline(spark, data_dir).facts_attr)
 
 
+def incident_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much water each confirmed incident cost beyond its building's normal loss."""
+    inputs = _inputs(spark, data_dir)
+    p = Pipeline.from_inputs(inputs)
+    aliases = reports.building_alias_resolution(reports.building_alias_components(p.staged), p.building_registry)
+    return reports.incident_impact(p.hourly, inputs.incident_marks, aliases, OPEN_INCIDENT_END)
+
+
 def building_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical code of every building spelling, as the building register has it."""
     p = _pipeline(spark, data_dir)
@@ -571,6 +587,14 @@ def incident_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.incident_risk_scores(p.ml_hourly_by_building, inputs.incident_marks, RISK_SPLIT, OPEN_INCIDENT_END)
 
 
+def apply_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files so that later uploads correct earlier readings; returns the current facts."""
+    from meterflow.plans.corrections import apply_corrections
+
+    facts = apply_corrections(_warehouse(spark, "corrections"), _pipeline(spark, data_dir, order=core.STREAM_ORDER))
+    return facts.select("meter_code", "ts", "value", "first_value", "distinct_values", "file_path")
+
+
 # --- streaming --------------------------------------------------------------------------
 
 def incremental_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,6 +609,13 @@ def stream_staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, _inputs(spark, data_dir), new_run_dir(spark, "staging-stream"))
 
 
+def stream_meter_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take gateway readings into the telemetry facts as they arrive."""
+    from meterflow.streaming.telemetry import stream_meter_telemetry as run
+
+    return run(spark, data_dir, new_run_dir(spark, "telemetry"))
+
+
 # --- reference SQL (DuckDB, over the input tables registered as views) -----------
 
 def _sql_role_position(role: str) -> str:

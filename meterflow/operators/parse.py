@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.codes import normalize_entity_code, normalize_meter_code, normalize_metric
 from meterflow.functions.numbers import parse_number
-from meterflow.functions.text import unicode_trim
+from meterflow.functions.text import blank_to_null, unicode_trim
 from meterflow.functions.timestamps import coerce_timestamp
 from meterflow.sources.drop import file_name
 
@@ -67,47 +67,45 @@ def role_position(joined: Column, role: str) -> Column:
     return F.get(F.array(*positions), first - 1)
 
 
-# Header layouts resolved once and broadcast when there are at most this many.
-MAX_BROADCAST_LAYOUTS = 100_000
-
-
-def _positions_per_row(raw: DataFrame) -> DataFrame:
+def with_role_positions(raw: DataFrame) -> DataFrame:
+    """Adds ``<role>_col``: the 1-based column of each role, NULL if none."""
     joined = _joined_headers(F.col("headers"))
     return raw.select("*", *(role_position(joined, r).alias(f"{r}_col") for r in ROLES))
 
 
-def with_role_positions(raw: DataFrame, max_layouts: int = MAX_BROADCAST_LAYOUTS) -> DataFrame:
-    """Adds ``<role>_col``: the 1-based column of each role, NULL if none.
-
-    All rows of a file share its header row and files share a few layouts,
-    so roles are resolved once per distinct header row and the small result
-    is broadcast to the rows. The number of layouts is counted first; above
-    ``max_layouts`` (or on a stream) roles are resolved per row instead.
-    """
-    if raw.isStreaming or max_layouts <= 0:
-        return _positions_per_row(raw)
-    layouts = raw.where(F.col("headers").isNotNull()).select("headers").distinct()
-    if layouts.count() > max_layouts:
-        return _positions_per_row(raw)
-    resolved = _positions_per_row(layouts)
-    cols = raw.columns
-    return raw.join(F.broadcast(resolved), "headers", "left").select(*cols, *(f"{r}_col" for r in ROLES))
-
-
 def resolve_columns(raw: DataFrame) -> DataFrame:
     """One row per file with headers: the 1-based column of each role, NULL if none."""
     files = raw.where(F.col("headers").isNotNull()).select("file_path", "headers").dropDuplicates(["file_path"])
-    return _positions_per_row(files).drop("headers")
+    return with_role_positions(files).drop("headers")
 
 
 def role_cell(role: str) -> Column:
     return F.try_element_at(F.col("cells"), F.col(f"{role}_col"))
 
 
-def role_cells(raw: DataFrame) -> DataFrame:
-    """Data rows with the raw text of each role: ``raw_<role>`` columns."""
+def named_position(names) -> Column:
+    """1-based position of the leftmost header that is one of ``names`` (trimmed, in any case), NULL if none."""
+    wanted = [n.strip().lower() for n in names]
+    hits = F.transform("headers", lambda h: F.lower(unicode_trim(h)).isin(wanted))
+    return F.nullif(F.array_position(hits, True), F.lit(0)).cast("int")
+
+
+def role_cells(raw: DataFrame, source_headers=None) -> DataFrame:
+    """Data rows with the raw text of each role: ``raw_<role>`` columns.
+
+    ``source_headers`` names the headers of a role, such as ``{"meter": ["счётчик"]}``, and
+    comes before the keywords in files that have one of them. The roles ``date`` and
+    ``time`` together give the timestamp; it is missing where either cell is.
+    """
     rows = with_role_positions(raw.where(F.col("row_num").isNotNull()))
-    return rows.select("file_path", "row_num", *(role_cell(r).alias(f"raw_{r}") for r in ROLES))
+    named = {role: named_position(names) for role, names in (source_headers or {}).items()}
+    rows = rows.withColumns({f"{r}_col": F.coalesce(named[r], f"{r}_col") for r in ROLES if r in named})
+    cells = {r: role_cell(r) for r in ROLES}
+    if "date" in named and "time" in named:
+        rows = rows.withColumns({"date_col": named["date"], "time_col": named["time"]})
+        both = F.concat(blank_to_null(role_cell("date")), F.lit(" "), blank_to_null(role_cell("time")))
+        cells["ts"] = F.when(F.col("date_col").isNotNull() & F.col("time_col").isNotNull(), both).otherwise(cells["ts"])
+    return rows.select("file_path", "row_num", *(cell.alias(f"raw_{r}") for r, cell in cells.items()))
 
 
 def _trimmed_cells(cells: DataFrame) -> DataFrame:
@@ -144,7 +142,7 @@ def fill_identity(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_cells(cells: DataFrame, tz: str = "UTC") -> DataFrame:
+def parse_cells(cells: DataFrame, tz: str = "UTC", day_first: bool = False) -> DataFrame:
     """Role cells -> parsed, normalized reading columns with file-name defaults.
 
     Naive timestamps are wall times in ``tz``."""
@@ -153,7 +151,7 @@ def parse_cells(cells: DataFrame, tz: str = "UTC") -> DataFrame:
         "file_path",
         file_name(F.col("file_path")).alias("source_file"),
         "row_num",
-        coerce_timestamp(F.col("raw_ts"), tz=tz).alias("ts"),
+        coerce_timestamp(F.col("raw_ts"), day_first, tz).alias("ts"),
         normalize_entity_code(F.col("raw_building")).alias("_building"),
         normalize_entity_code(F.col("raw_itp")).alias("_itp"),
         normalize_meter_code(F.col("raw_meter")).alias("_meter"),
@@ -177,16 +175,17 @@ def parse_cells(cells: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def parse_readings(raw: DataFrame, loads: DataFrame, tz: str = "UTC") -> DataFrame:
+def parse_readings(raw: DataFrame, loads: DataFrame, tz: str = "UTC", source_headers=None, day_first: bool = False) -> DataFrame:
     """Raw rows -> one parsed reading per data row.
 
     ``loads`` is the load registry (``load_id, file_path`` and optionally
     ``modified_at``); it is joined on ``file_path`` to tag each row with its
     load. Output: the ten staged columns plus ``file_path`` (and
     ``modified_at`` when the registry has it), which give the arrival order.
+    ``source_headers`` are explained at :func:`role_cells`, ``day_first`` at ``coerce_timestamp``.
     """
     keep = [c for c in ("load_id", "file_path", "modified_at") if c in loads.columns]
-    parsed = parse_cells(role_cells(raw), tz)
+    parsed = parse_cells(role_cells(raw, source_headers), tz, day_first)
     return parsed.join(loads.select(*keep), "file_path", "inner").select(
         *STAGED_COLUMNS, *[c for c in keep if c != "load_id"]
     )

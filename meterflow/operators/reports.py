@@ -17,7 +17,7 @@ from meterflow.operators.balances import BALANCE_METRICS, daily_from_hourly
 from meterflow.operators.components import connected_components
 from meterflow.operators.core import BATCH_ORDER, first_by_key
 from meterflow.operators.features import calendar_attributes
-from meterflow.operators.parse import _positions_per_row
+from meterflow.operators.parse import with_role_positions
 from meterflow.session import cut_lineage
 from meterflow.sources.drop import DEFAULT_DROP_ROOT, folder_day
 
@@ -41,7 +41,7 @@ def header_layout_census(raw: DataFrame) -> DataFrame:
     layouts = per_file.groupBy("headers").agg(
         F.count("*").alias("files"), F.sum("n").cast("long").alias("data_rows")
     )
-    resolved = _positions_per_row(layouts)
+    resolved = with_role_positions(layouts)
     return resolved.select(
         "headers",
         "files",
@@ -386,3 +386,39 @@ def counter_resets(facts_attr: DataFrame, metrics=COUNTER_METRICS, max_share: fl
         .withColumn("drop", F.col("prev_value") - F.col("value"))
         .select("meter_code", "building_code", "prev_ts", "ts", "prev_value", "value", "drop")
     )
+
+
+def incident_impact(hourly: DataFrame, marks: DataFrame, aliases: DataFrame, open_end: str) -> DataFrame:
+    """What each confirmed incident cost beyond the building's normal loss:
+    ``mark_id, building_code, kind, hours, loss, normal_loss, excess_loss``.
+
+    Marks that differ only in their id and entry time are one incident. All spellings
+    of a building count as one (``aliases`` from :func:`building_alias_resolution`).
+    An hour belongs to an incident that overlaps it; open incidents last until
+    ``open_end``. The normal loss is the median over the building's other hours.
+    """
+    canonical = aliases.select("building_code", "canonical_code")
+
+    def resolved(df: DataFrame) -> DataFrame:
+        return df.join(canonical, "building_code", "left").withColumn("building_code", F.coalesce("canonical_code", "building_code")).drop("canonical_code")
+
+    content = [c for c in marks.columns if c not in ("mark_id", "marked_at")]
+    incidents = marks.where("confirmed").groupBy(*content).agg(F.min("mark_id").alias("mark_id")).select(
+        "mark_id", normalize_entity_code(F.col("building_label")).alias("building_code"), F.lower(F.trim("kind")).alias("kind"),
+        "started_at", F.coalesce("ended_at", F.to_timestamp(F.lit(open_end))).alias("ended_at"),
+    )
+    incidents = cut_lineage(resolved(incidents))
+    losses = cut_lineage(resolved(hourly).groupBy("building_code", "hour").agg(F.sum("loss").alias("loss")))
+
+    last_hour = F.date_trunc("hour", F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    covered = incidents.where("started_at < ended_at").select(
+        "mark_id", "building_code", F.explode(F.sequence(F.date_trunc("hour", "started_at"), last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    cost = losses.join(covered, ["building_code", "hour"]).groupBy("mark_id").agg(F.count("*").alias("hours"), F.sum("loss").alias("loss"))
+    normal = losses.join(covered, ["building_code", "hour"], "left_anti").groupBy("building_code").agg(F.percentile("loss", 0.5).alias("normal_loss"))
+    return (
+        incidents.join(cost, "mark_id", "left").join(normal, "building_code", "left")
+        .withColumn("hours", F.coalesce("hours", F.lit(0)))
+        .withColumn("excess_loss", F.col("loss") - F.col("hours") * F.col("normal_loss"))
+        .select("mark_id", "building_code", "kind", "hours", "loss", "normal_loss", "excess_loss")
+    )

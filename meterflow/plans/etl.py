@@ -67,12 +67,7 @@ def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER, load_
     """Append unseen buildings, substations, meters and first-arrival facts of the given
     loads (default: all staged ones); returns new facts."""
     staged = cut_lineage(staged_for_loading(wh, load_ids))
-    b = cut_lineage(core.upsert_buildings(staged, wh.read("buildings"), pipe.districts))
-    wh.append("buildings", b)
-    i = cut_lineage(core.upsert_itp(staged, wh.read("itp"), order))
-    wh.append("itp", i)
-    m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order, pipe.meter_key))
-    wh.append("meters", m)
+    load_dimensions(wh, pipe, staged, order)
     stored = wh.read("measurements")
     if stored is not None:
         stored = stored.join(staged.select(F.to_date("ts").alias("day")).distinct(), "day", "left_semi")
@@ -81,6 +76,16 @@ def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER, load_
     return f
 
 
+def load_dimensions(wh: Warehouse, pipe: Pipeline, staged: DataFrame, order=core.BATCH_ORDER) -> None:
+    """Append buildings, substations and meters of staged rows that are not stored yet."""
+    b = cut_lineage(core.upsert_buildings(staged, wh.read("buildings"), pipe.districts))
+    wh.append("buildings", b)
+    i = cut_lineage(core.upsert_itp(staged, wh.read("itp"), order))
+    wh.append("itp", i)
+    m = cut_lineage(core.upsert_meters(staged, wh.read("meters"), order, pipe.meter_key))
+    wh.append("meters", m)
+
+
 def core_facts_with_attributes(wh: Warehouse) -> DataFrame:
     return core.facts_with_attributes(wh.read("measurements"), wh.read("meters"), wh.read("itp"))
 

@@ -58,7 +58,9 @@ class Pipeline:
     hour / day buckets and calendar attributes follow it (default UTC).
     ``meter_key`` is ``"code"`` (a meter is its code) or ``"itp_code_metric"``
     (a meter is its substation, code and metric). ``day_start`` and ``day_end``
-    are the hours between which the calendar says day.
+    are the hours between which the calendar says day. ``source_headers`` names
+    the headers of roles that keywords misread (see ``parse.role_cells``), and
+    ``day_first`` reads dates with dots day first.
     """
 
     def __init__(
@@ -75,6 +77,8 @@ class Pipeline:
         meter_key: str = "code",
         day_start: int = 7,
         day_end: int = 22,
+        source_headers: dict | None = None,
+        day_first: bool = False,
     ):
         if file_filter is not None:
             meter_sheets = meter_sheets.where(file_filter)
@@ -88,6 +92,8 @@ class Pipeline:
         self.materialize = materialize
         self.tz = tz
         self.meter_key = meter_key
+        self.source_headers = source_headers
+        self.day_first = day_first
         self.hours = {"day_start": day_start, "day_end": day_end, "tz": tz}
 
     @classmethod
@@ -126,7 +132,7 @@ class Pipeline:
     @cached_property
     def parsed(self) -> DataFrame:
         """Parsed readings of every load, before gating (plus ``file_path``, ``modified_at``)."""
-        return parse.parse_readings(self.raw, self.listing, self.tz)
+        return parse.parse_readings(self.raw, self.listing, self.tz, self.source_headers, self.day_first)
 
     @cached_property
     def gated(self) -> DataFrame:

@@ -60,6 +60,10 @@ class Warehouse:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Replace the partitions that ``df`` has rows for; the others stay."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name))
+
     def replace_loads(self, name: str, fresh: DataFrame, load_ids: DataFrame) -> None:
         """Replace the rows of ``load_ids`` in table ``name`` by ``fresh``.
 

@@ -47,11 +47,8 @@ def refresh_touched_days(wh: Warehouse, days: DataFrame) -> None:
     flat = bal.measurements_flat(core.facts_with_attributes(facts, wh.read("meters"), wh.read("itp")))
     hourly = cut_lineage(bal.hourly_balance(flat).withColumn(BALANCE_PARTITION, F.to_date("hour")))
     daily = bal.daily_from_hourly(hourly).withColumn(BALANCE_PARTITION, F.to_date("day"))
-    for name, df in (("hourly_balance", hourly), ("daily_balance", daily)):
-        (
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BALANCE_PARTITION).parquet(wh.path(name))
-        )
+    wh.overwrite_partitions("hourly_balance", hourly, BALANCE_PARTITION)
+    wh.overwrite_partitions("daily_balance", daily, BALANCE_PARTITION)
 
 
 def process_drop_batch(wh: Warehouse, inputs: Inputs, batch: DataFrame, root: str = DEFAULT_DROP_ROOT) -> None:
