@@ -1,64 +1,38 @@
 """Learned jobs: hourly supply forecasts and incident risk scores.
 
-Both train on Spark: the forecast is a robust per-building level (trimmed
-mean of recent hours); the risk model is an MLlib logistic regression over
-per-building standardized balance features, labelled from dispatcher marks.
+The forecast is a robust level per building that weighs recent hours more. The risk
+model is an MLlib logistic regression over building days, labelled from dispatcher marks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from meterflow.functions.codes import normalize_entity_code
 from meterflow.session import cut_lineage
 
 
-def _trimmed_mean(df: DataFrame, name: str, lo: float, hi: float) -> DataFrame:
-    """Per building: mean supply over the values between its ``lo`` and ``hi`` quantiles."""
-    q = df.groupBy("building_code").agg(
-        F.percentile("supply", lo).alias("_lo"), F.percentile("supply", hi).alias("_hi")
-    )
-    kept = df.join(q, "building_code").where(F.col("supply").between(F.col("_lo"), F.col("_hi")))
-    return kept.groupBy("building_code").agg(F.avg("supply").alias(name))
-
-
-def forecast_hourly_supply(
-    hourly: DataFrame, horizon_start: str, horizon_end: str, min_days: int = 14, recent_days: int = 28,
-    trim: tuple = (0.05, 0.95),
-) -> DataFrame:
+def forecast_hourly_supply(hourly: DataFrame, horizon_start: str, horizon_end: str, min_days: int = 14, half_life_days: float = 28.0) -> DataFrame:
     """Hourly supply forecast per building for ``[horizon_start, horizon_end]``.
 
-    Trained on rows before ``horizon_start``; only buildings with at least
-    ``min_days`` distinct training days are forecast. A building's supply
-    switches between levels depending on which of its meters report, so the
-    forecast is a level, not a profile: the trimmed mean (values between the
-    ``trim`` quantiles, which drops sensor spikes) of the last ``recent_days``
-    days, falling back to the trimmed mean of all training rows, then 0.
-    Quantiles are exact per building; a building's rows are bounded by its
-    hours in the training span.
+    Trained on all rows before ``horizon_start``; only buildings with at least
+    ``min_days`` distinct training days are forecast. A building's supply switches
+    between levels depending on which of its meters report, so the forecast is a
+    level, not a profile. It is the weighted mean on the inverse hyperbolic sine scale,
+    where sensor spikes count little; a row's weight halves every ``half_life_days``.
     """
-    start = F.to_timestamp(F.lit(horizon_start))
-    end = F.to_timestamp(F.lit(horizon_end))
-    train = hourly.where(F.col("hour") < start).select("building_code", "hour", "supply")
-    eligible = (
-        train.groupBy("building_code")
-        .agg(F.count_distinct(F.to_date("hour")).alias("days"))
+    start, end = (F.to_timestamp(F.lit(t)) for t in (horizon_start, horizon_end))
+    age = (F.unix_timestamp(start) - F.unix_timestamp("hour")) / 86400
+    weight = F.pow(F.lit(2.0), -age / half_life_days)
+    usable = F.col("supply").isNotNull() & ~F.isnan("supply")
+    level = F.sinh(F.try_divide(F.sum(F.when(usable, weight * F.asinh("supply"))), F.sum(F.when(usable, weight))))
+    levels = (
+        hourly.where(F.col("hour") < start).groupBy("building_code")
+        .agg(F.count_distinct(F.to_date("hour")).alias("days"), F.coalesce(level, F.lit(0.0)).alias("forecast_supply"))
         .where(F.col("days") >= min_days)
-        .select("building_code")
-    )
-    recent = train.where(F.col("hour") >= start - F.expr(f"INTERVAL {recent_days} DAYS"))
-    level_recent = _trimmed_mean(recent, "f_recent", *trim)
-    level_all = _trimmed_mean(train, "f_all", *trim)
-    grid = eligible.select(
-        "building_code", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    return (
-        grid.join(level_recent, "building_code", "left")
-        .join(level_all, "building_code", "left")
-        .select("building_code", "hour", F.coalesce("f_recent", "f_all", F.lit(0.0)).alias("forecast_supply"))
     )
+    return levels.select("building_code", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 HOUR"))).alias("hour"), "forecast_supply")
 
 
 def seasonal_naive(hourly: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -89,108 +63,80 @@ def incident_hours(marks: DataFrame, open_end: str) -> DataFrame:
     ).distinct()
 
 
-FEATURES = (
-    "supply_rz", "return_rz", "loss_rz", "abs_supply_rz", "abs_return_rz", "abs_loss_rz",
-    "spike", "spike_24h", "max_abs_supply_rz_24h", "supply_rz_24h", "loss_rz_24h", "supply_rz_72h",
-    "is_weekend_d", "night_d", "recent_incident_hours",
-)
+BALANCES = ("supply", "return", "loss")
+FEATURES = ("known", *BALANCES)
 
 
-def recent_incident_hours(rows: DataFrame, incidents: DataFrame, split, days: int = 90) -> DataFrame:
-    """Adds ``recent_incident_hours``: confirmed incident hours of the building in
-    the ``days`` days before each row's day, counting only hours before ``split``.
+def daily_anomalies(ml_hourly: DataFrame, before) -> DataFrame:
+    """``building_code, day`` and how far each balance lay from the building's usual level that day.
 
-    Only incident knowledge from before the split is used, so scored rows see
-    the history up to the cut-off and no label of the scored period. Daily
-    counts are summed with a per-building range window over day numbers.
+    The usual level is the median over the hours ``before`` a time, and the distance
+    is measured in median deviations on the inverse hyperbolic sine scale.
     """
-    day_num = F.datediff(F.to_date("ts"), F.lit("1970-01-01").cast("date"))
-    known = incidents.where(F.col("ts") < split).groupBy("building_code", day_num.alias("d")).agg(
-        F.count("*").alias("n")
+    past = ml_hourly.where(F.col("ts") < before)
+    levels = past.groupBy("building_code").agg(*(F.percentile(c, 0.5).alias(f"{c}_level") for c in BALANCES))
+    spreads = past.join(levels, "building_code").groupBy("building_code").agg(
+        *(F.percentile(F.abs(F.col(c) - F.col(f"{c}_level")), 0.5).alias(f"{c}_spread") for c in BALANCES)
     )
-    days_of_rows = rows.select("building_code", day_num.alias("d")).distinct().withColumn("n", F.lit(0).cast("long"))
-    per_day = known.unionByName(days_of_rows).groupBy("building_code", "d").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("building_code").orderBy("d").rangeBetween(-days, -1)
-    rolled = per_day.withColumn("recent_incident_hours", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double"))
-    return rows.withColumn("d", day_num).join(rolled.drop("n"), ["building_code", "d"], "left").drop("d")
+    usual = levels.join(spreads, "building_code")
+    distance = [F.avg(F.abs(F.asinh((F.col(c) - F.col(f"{c}_level")) / (F.col(f"{c}_spread") + 1e-3)))).alias(c) for c in BALANCES]
+    return ml_hourly.join(usual, "building_code", "left").groupBy("building_code", F.to_date("ts").alias("day")).agg(*distance)
 
 
-def risk_features(ml_hourly: DataFrame) -> DataFrame:
-    """Robust per-building anomaly features of the hourly balances.
+def known_incidents(days: DataFrame, incident_days: DataFrame, split_day, period: int, half_life: float) -> DataFrame:
+    """Adds ``known``: the incident hours of the building known when the day's period began, fading with their age.
 
-    Each balance is standardized by the building's median and MAD (sensor
-    spikes do not inflate the scale), then summarized by magnitude, a spike
-    flag and 24- / 72-hour rolling means and maxima: leaks raise supply and
-    loss for hours, sensor faults leave spikes. Windows are partitioned by
-    building; a building's rows are bounded by its hours in the covered span.
+    Periods of ``period`` days end at the split, and all days after it count as one,
+    so training days see as little of the recent past as scored ones do.
     """
-    stats = ml_hourly.groupBy("building_code").agg(
-        *[F.percentile(c, 0.5).alias(f"{c}_med") for c in ("supply", "return", "loss")]
-    )
-    df = ml_hourly.join(stats, "building_code")
-    mads = df.groupBy("building_code").agg(
-        *[F.percentile(F.abs(F.col(c) - F.col(f"{c}_med")), 0.5).alias(f"{c}_mad") for c in ("supply", "return", "loss")]
-    )
-    df = df.join(mads, "building_code")
-    for c in ("supply", "return", "loss"):
-        scale = F.greatest(F.lit(1.4826) * F.col(f"{c}_mad"), F.lit(1e-6))
-        rz = (F.col(c) - F.col(f"{c}_med")) / scale
-        df = df.withColumn(f"{c}_rz", F.greatest(F.least(rz, F.lit(50.0)), F.lit(-50.0)))
-        df = df.withColumn(f"abs_{c}_rz", F.abs(f"{c}_rz"))
-    df = df.withColumn(
-        "spike", ((F.col("abs_supply_rz") > 10) | (F.col("abs_return_rz") > 10)).cast("double")
-    )
-
-    def rolling(hours: int):
-        return Window.partitionBy("building_code").orderBy("ts").rowsBetween(-(hours - 1), 0)
-
-    return (
-        df.withColumn("spike_24h", F.avg("spike").over(rolling(24)))
-        .withColumn("max_abs_supply_rz_24h", F.max("abs_supply_rz").over(rolling(24)))
-        .withColumn("supply_rz_24h", F.avg("supply_rz").over(rolling(24)))
-        .withColumn("loss_rz_24h", F.avg("loss_rz").over(rolling(24)))
-        .withColumn("supply_rz_72h", F.avg("supply_rz").over(rolling(72)))
-        .withColumn("is_weekend_d", F.coalesce(F.col("is_weekend").cast("double"), F.lit(0.0)))
-        .withColumn("night_d", (F.col("day_night") == "night").cast("double"))
+    periods = F.least(F.floor(F.datediff("day", split_day) / period), F.lit(0)).cast("int")
+    days = days.withColumn("start", F.date_add(split_day, periods * period))
+    faded = F.col("hours") * F.pow(F.lit(2.0), -F.datediff("start", "incident_day") / half_life)
+    known = (
+        days.select("building_code", "start").distinct()
+        .join(incident_days.withColumnRenamed("day", "incident_day"), "building_code")
+        .where(F.col("incident_day") < F.col("start"))
+        .groupBy("building_code", "start").agg(F.log1p(F.sum(faded)).alias("known"))
     )
+    return days.join(known, ["building_code", "start"], "left").drop("start")
 
 
-def incident_risk_scores(ml_hourly: DataFrame, marks: DataFrame, split: str, open_end: str,
-                         persistence_weight: float = 0.5, persistence_hours: float = 24.0) -> DataFrame:
-    """Probability of an incident per building-hour from ``split`` on.
+def incident_risk_scores(ml_hourly: DataFrame, marks: DataFrame, split: str, open_end: str, period: int = 15, half_life: float = 30.0) -> DataFrame:
+    """Probability of an incident per building-hour from ``split`` on; the hours of a day share it.
 
-    The score blends the learned probability with a persistence score,
-    ``1 - exp(-recent_incident_hours / persistence_hours)``: incidents last
-    days, so a building with confirmed incident hours shortly before the
-    cut-off stays at risk; the blend keeps that signal when a small training
-    set teaches the model otherwise.
-
-    Logistic regression (MLlib) trained on the hours before ``split`` with
-    labels from :func:`incident_hours`; features are the building's
-    robust anomaly scores (see :func:`risk_features`).
+    The model learns from every building day between the first confirmed incident and
+    ``split``, with or without readings, since meters often fall silent during an
+    incident. It knows the building's earlier incidents (:func:`known_incidents`) and
+    the day's balances (:func:`daily_anomalies`). Without earlier incidents the risk is 0.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    labels = incident_hours(marks, open_end).withColumn("label", F.lit(1.0))
-    data = (
-        risk_features(ml_hourly)
-        .join(labels, ["building_code", "ts"], "left")
-        .withColumn("label", F.coalesce("label", F.lit(0.0)))
-    )
     cut = F.to_timestamp(F.lit(split))
-    data = cut_lineage(recent_incident_hours(data, incident_hours(marks, open_end), cut))
-    data = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep").transform(
-        data.fillna(0.0, subset=list(FEATURES))
+    split_day = F.to_date(cut)
+    hours = ml_hourly.where(F.col("ts") >= cut).select("building_code", "ts")
+    incident_days = cut_lineage(
+        incident_hours(marks, open_end).where(F.col("building_code").isNotNull() & (F.col("ts") < cut))
+        .groupBy("building_code", F.to_date("ts").alias("day")).agg(F.count("*").alias("hours"))
     )
-    train = data.where(F.col("ts") < cut)
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features").fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001).fit(
-        scaler.transform(train)
+    first = incident_days.agg(F.min("day")).first()[0]
+    if first is None:
+        return hours.withColumn("risk", F.lit(0.0))
+
+    anomalies = cut_lineage(daily_anomalies(ml_hourly, cut))
+    buildings = anomalies.select("building_code").union(incident_days.select("building_code")).distinct()
+    past = buildings.select("building_code", F.explode(F.sequence(F.lit(first), F.date_sub(split_day, 1))).alias("day"))
+    days = past.union(anomalies.where(F.col("day") >= split_day).select("building_code", "day"))
+    rows = (
+        known_incidents(days, incident_days, split_day, period, half_life)
+        .join(anomalies, ["building_code", "day"], "left")
+        .join(incident_days, ["building_code", "day"], "left")
+        .withColumn("label", F.col("hours").isNotNull().cast("double"))
+        .fillna(0.0, subset=list(FEATURES))
     )
-    scored = model.transform(scaler.transform(data.where(F.col("ts") >= cut)))
-    learned = vector_to_array("probability")[1]
-    persistence = 1 - F.exp(-F.col("recent_incident_hours") / F.lit(persistence_hours))
-    risk = (1 - persistence_weight) * learned + persistence_weight * persistence
-    return scored.select("building_code", "ts", risk.alias("risk"))
+    rows = cut_lineage(rows.select("building_code", "day", "label", *FEATURES))
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
+    model = LogisticRegression(maxIter=100, regParam=0.001).fit(rows.where(F.col("day") < split_day))
+    scored = model.transform(rows.where(F.col("day") >= split_day)).select("building_code", "day", vector_to_array("probability")[1].alias("risk"))
+    return hours.withColumn("day", F.to_date("ts")).join(scored, ["building_code", "day"]).select("building_code", "ts", "risk")

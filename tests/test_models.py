@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -10,8 +11,9 @@ from meterflow.operators import models
 from meterflow.plans.pipeline import Inputs, Pipeline
 
 
-def test_forecast_beats_seasonal_naive(spark, data_root):
-    p = Pipeline.from_inputs(Inputs(spark, os.path.join(data_root, "sf0.01")))
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_beats_seasonal_naive(spark, data_root, size):
+    p = Pipeline.from_inputs(Inputs(spark, os.path.join(data_root, size)))
     fc = models.forecast_hourly_supply(p.hourly, *jobs.FORECAST_HORIZON)
     rows = fc.collect()
     assert rows and all(r["forecast_supply"] == r["forecast_supply"] and abs(r["forecast_supply"]) < float("inf") for r in rows)
@@ -26,8 +28,9 @@ def test_forecast_beats_seasonal_naive(spark, data_root):
     assert n > 0 and mae <= naive_mae
 
 
-def test_incident_risk_auc(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_incident_risk_auc(spark, data_root, size):
+    data_dir = os.path.join(data_root, size)
     risk = jobs.incident_risk_scores(spark, data_dir)
     labels = models.incident_hours(Inputs(spark, data_dir).incident_marks, jobs.OPEN_INCIDENT_END)
     scored = risk.join(labels.withColumn("label", F.lit(1.0)), ["building_code", "ts"], "left").fillna(
@@ -36,4 +39,5 @@ def test_incident_risk_auc(spark, data_root):
     r = scored.agg(F.min("risk"), F.max("risk"), F.min("ts")).first()
     assert 0.0 <= r[0] <= r[1] <= 1.0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(scored)
+    print(f"area under the curve, {size}: {auc:.3f}")
     assert auc >= 0.6
