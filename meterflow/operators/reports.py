@@ -15,7 +15,7 @@ from meterflow.functions.codes import normalize_entity_code, normalize_metric
 from meterflow.functions.units import canonicalize_metric_unit, normalize_unit
 from meterflow.operators.balances import BALANCE_METRICS, daily_from_hourly
 from meterflow.operators.components import connected_components
-from meterflow.operators.core import BATCH_ORDER, first_by_key
+from meterflow.operators.core import BATCH_ORDER
 from meterflow.operators.features import calendar_attributes
 from meterflow.operators.parse import with_role_positions
 from meterflow.session import cut_lineage
@@ -88,29 +88,22 @@ def duplicate_reading_conflicts(staged: DataFrame, order=BATCH_ORDER) -> DataFra
 def meter_attribute_conflicts(staged: DataFrame, order=BATCH_ORDER) -> DataFrame:
     """Meters whose rows name more than one ITP, metric or unit, with the first
     row's values (which loading keeps) and how many rows differ from them."""
-    firsts = first_by_key(staged, "meter_code", ["itp_code", "metric", "unit"], order).select(
-        "meter_code",
-        F.col("itp_code").alias("first_itp"),
-        F.col("metric").alias("first_metric"),
-        F.col("unit").alias("first_unit"),
-    )
-    same = (
-        F.col("itp_code").eqNullSafe(F.col("first_itp"))
-        & F.col("metric").eqNullSafe(F.col("first_metric"))
-        & F.col("unit").eqNullSafe(F.col("first_unit"))
-    )
+    identity = ("itp_code", "metric", "unit")
+    variants = staged.groupBy("meter_code", *identity).agg(F.count("*").alias("n"), F.min(F.struct(*order)).alias("first_at"))
     return (
-        staged.select("meter_code", "itp_code", "metric", "unit")
-        .join(firsts, "meter_code")
-        .groupBy("meter_code", "first_itp", "first_metric", "first_unit")
+        variants.groupBy("meter_code")
         .agg(
+            F.min(F.struct("first_at", *identity, "n")).alias("first"),
             F.count_distinct("itp_code").alias("itps"),
             F.count_distinct("metric").alias("metrics"),
             F.count_distinct("unit").alias("units"),
-            F.count("*").alias("rows"),
-            F.count_if(~same).alias("other_rows"),
+            F.sum("n").alias("rows"),
         )
         .where((F.col("itps") > 1) | (F.col("metrics") > 1) | (F.col("units") > 1))
+        .select(
+            "meter_code", F.col("first.itp_code").alias("first_itp"), F.col("first.metric").alias("first_metric"),
+            F.col("first.unit").alias("first_unit"), "itps", "metrics", "units", "rows", (F.col("rows") - F.col("first.n")).alias("other_rows"),
+        )
     )
 
 
@@ -273,13 +266,17 @@ def hourly_profile_by_daytype(hourly: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("hours"), F.avg("supply").alias("avg_supply"), F.avg("loss").alias("avg_loss"))
 
 
-def approx_meters_reporting(facts_attr: DataFrame, buildings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct meters with facts per district and day (HyperLogLog++)."""
+def approx_meters_reporting(facts_attr: DataFrame, buildings: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct meters with facts per district and day.
+
+    A sketch of 2^``precision`` registers is within about 1 %. It lists the hashes of
+    small groups, whose counts are exact.
+    """
     b = buildings.select(F.col("external_code").alias("building_code"), "district_id")
     return (
         facts_attr.join(b, "building_code", "left")
         .groupBy("district_id", F.date_trunc("day", "ts").alias("day"))
-        .agg(F.approx_count_distinct("meter_code", rsd).alias("meters_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("meter_code", precision)).alias("meters_approx"))
     )
 
 
