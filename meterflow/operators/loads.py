@@ -39,10 +39,10 @@ def eligible_listing(drop_files: DataFrame, root: str = DEFAULT_DROP_ROOT) -> Da
 def _detected_range(raw: DataFrame) -> DataFrame:
     """Per file: min / max timestamp of the first date-like column (in column
     order) that has at least one parseable cell."""
+    dated = F.transform("headers", lambda header, i: F.when(F.lower(header).rlike("|".join(RANGE_KEYWORDS)), i))
     cand = (
         raw.where(F.col("row_num").isNotNull())
-        .select("file_path", "cells", F.posexplode("headers").alias("pos", "header"))
-        .where(F.lower("header").rlike("|".join(RANGE_KEYWORDS)))
+        .select("file_path", "cells", F.explode(F.array_compact(dated)).alias("pos"))
         .select("file_path", "pos", coerce_timestamp(F.try_element_at("cells", F.col("pos") + 1)).alias("ts"))
         .groupBy("file_path", "pos")
         .agg(F.min("ts").alias("mn"), F.max("ts").alias("mx"))
