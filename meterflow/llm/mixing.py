@@ -3,7 +3,9 @@
 Documents fall into cells of source, language and topic. Each cell's weight
 starts at its words and is raked: scaled to the target shares of one dimension
 after the other until all of them hold. The ratio of a cell's raked weight to
-its words calibrates the probability with which its documents are sampled.
+its words calibrates the probability with which its documents are sampled. One
+factor, set by the words to keep overall, turns ratios into probabilities; cells
+too small for their share are kept whole.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TOLERANCE = 1e-4
 #: Sweeps over all dimensions that run as one Spark job.
 SWEEPS = 3
+#: The share of all words that sampling keeps at least.
+KEEP = 0.85
 
 # Cue words of each topic in English, German, French and Spanish.
 TOPICS = {
@@ -91,17 +95,36 @@ def with_cell(documents: DataFrame) -> DataFrame:
     return profiled.select("row", "source", "lang", "profile.topic", "profile.words")
 
 
-def sampling_rates(cells: DataFrame, exponents: dict[str, float]) -> DataFrame:
+def scale_to_keep(raked: DataFrame, keep: float) -> float:
+    """The factor from ``weight / words`` to sampling rates, which end at 1, that keeps the share ``keep`` of all words.
+
+    It is larger where the raked shares can be met exactly with more words than that.
+    """
+    ratio = F.col("weight") / F.col("words")
+    whole = raked.agg(F.max(ratio).alias("top"), F.sum("words").alias("words")).first()
+    if not whole.top:
+        return 1.0
+    # The words kept are a concave function of the factor, so Newton's steps from below never pass the solution.
+    scale, larger = 0.0, 1.0 / whole.top
+    while larger > scale * (1 + 1e-9):
+        scale = larger
+        full = ratio * scale >= 1
+        now = raked.agg(F.sum(F.when(full, F.col("words"))).alias("full"), F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
+        larger = (keep * whole.words - (now.full or 0)) / now.weight if now.weight else scale
+    return scale
+
+
+def sampling_rates(cells: DataFrame, exponents: dict[str, float], keep: float = KEEP) -> DataFrame:
     """``source, lang, topic, rate``: the probability to keep a document, from the rows of ``with_cell``.
 
-    The shares of each dimension are smoothed by its exponent. The rates are as
-    large as the raked shares allow.
+    The shares of each dimension are smoothed by its exponent. Where meeting them
+    exactly would keep less than ``keep`` of all words, cells that are too small for
+    their share stay whole and fall short of it, so that they don't thin out the others.
     """
     totals = cut_lineage(cells.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")))
     raked = rake(totals, {d: smoothed_targets(totals, d, exponents[d]) for d in DIMENSIONS})
-    ratio = F.col("weight") / F.col("words")
-    top = raked.agg(F.max(ratio).alias("top")).first()["top"]
-    return cut_lineage(raked.select(*DIMENSIONS, F.least(ratio / (top or 1.0), F.lit(1.0)).alias("rate")))
+    rate = F.col("weight") / F.col("words") * scale_to_keep(raked, keep)
+    return cut_lineage(raked.select(*DIMENSIONS, F.least(rate, F.lit(1.0)).alias("rate")))
 
 
 def draw(doc_id: Column, seed: int) -> Column:

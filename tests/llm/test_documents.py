@@ -124,6 +124,16 @@ def test_raking_meets_all_targets(spark):
         assert {r[0]: r.w for r in raked.groupBy(dimension).agg(F.sum("weight").alias("w")).collect()} == pytest.approx(targets, abs=1e-3)
 
 
+def test_a_rare_source_does_not_thin_out_the_others(spark):
+    sizes = {"a": 200_000, "b": 250_000_000, "c": 150_000_000, "rare": 10}
+    cells = spark.createDataFrame([(s, "en", "x", n) for s, n in sizes.items()], "source string, lang string, topic string, words long")
+    rates = {r.source: r.rate for r in mixing.sampling_rates(cells, {"source": 0.8, "lang": 1.0, "topic": 1.0}, 0.9).collect()}
+    assert sum(sizes[s] * rate for s, rate in rates.items()) == pytest.approx(0.9 * sum(sizes.values()))
+    assert rates["rare"] == rates["a"] == 1 and rates["b"] / rates["c"] == pytest.approx((250 / 150) ** -0.2)
+    level = {r.source: r.rate for r in mixing.sampling_rates(cells, {"source": 1.0, "lang": 1.0, "topic": 1.0}, 0.9).collect()}
+    assert level == pytest.approx(dict.fromkeys(sizes, 1.0))
+
+
 def test_mixing_odd_rows(odd):
     for docs, n in ((odd, 8), (odd.limit(0), 0)):
         cells = mixing.with_cell(docs)
