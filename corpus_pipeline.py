@@ -9,6 +9,7 @@ the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.llm import mixing, packing, quality, queries, simhash, toxicity
 from meterflow.llm.tables import read_table, text_of, training_labels
@@ -31,13 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id cannot be told apart; they stay. Of repeated rows with one id, one stays.
+    Rows are told apart by a number of their own, so repeated, shared and missing ids do no harm.
     """
-    groups = simhash.near_duplicates(docs.filter("doc_id is not null"), queries.SHINGLE, queries.MAX_DISTANCE)
-    dropped = cut_lineage(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), queries.SHINGLE, queries.MAX_DISTANCE)
+    groups = cut_lineage(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row"))
+    dropped = cut_lineage(groups.join(kept, "_row", "left_anti").select("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

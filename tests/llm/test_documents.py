@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterflow.llm import language, mixing, packing, quality, queries, simhash, token_counts, toxicity
 from meterflow.llm.tables import text_of
 
@@ -39,6 +40,14 @@ def test_fingerprints_and_groups(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(odd, spark):
+    kept = corpus_pipeline.drop_near_duplicates(spark, odd, "")
+    assert kept.columns == odd.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 6]
+    rows = [(1, "one two three four"), (2, "one two three four"), (2, "a text of its own"), (5, "said again and again"), (5, "said again and again")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[2], rows[3]]
+
+
 def test_anchors_find_every_close_pair(spark):
     random = np.random.default_rng(3)
     base = random.integers(0, 1 << 63, 40).tolist()
