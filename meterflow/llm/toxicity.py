@@ -6,7 +6,8 @@ negation and reported-speech machines weaken insults in their scope, and the
 target and threat machines decide the weight of the finished clause. They are
 composed once into a single machine. The insults are a short list of common
 ones plus word stems learned from labelled documents, so that other languages
-and new coinages are covered.
+and new coinages are covered. Long texts gather weight from chance matches; what
+that many clauses of other documents gather is taken off.
 
 A missing or empty text scores 0. Repeated rows score alike.
 """
@@ -25,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from meterflow.llm.tables import labelled_texts
 from meterflow.session import cut_lineage
@@ -45,6 +47,8 @@ STEM_LENGTHS = (4, 5, 6)
 MAX_LABELLED = 20_000
 #: Learned stems kept in the lexicon at most, most significant first.
 MAX_STEMS = 20_000
+#: Standard deviations above the mean up to which a text's weight counts as chance.
+DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -99,18 +103,40 @@ def clause_weight(words: list[tuple[str, float]]) -> float:
     return total
 
 
+@dataclass(frozen=True)
+class Chance:
+    """The weight that clauses of documents without toxicity gather: mean and standard deviation of one clause."""
+
+    mean: float = 0.0
+    deviation: float = 0.0
+
+    def beyond(self, weight: float, clauses: int) -> float:
+        """What a text's weight has beyond chance matches in so many clauses."""
+        return max(weight - self.mean * clauses - DEVIATIONS * self.deviation * math.sqrt(clauses), 0.0)
+
+
+def chance_of(documents: list[tuple[float, int]]) -> Chance:
+    """Chance matches in documents given as (weight, clauses); the spread is that of whole documents, as matches repeat in one."""
+    clauses = sum(n for _, n in documents)
+    if not clauses:
+        return Chance()
+    mean = sum(w for w, _ in documents) / clauses
+    return Chance(mean, math.sqrt(sum((w - mean * n) ** 2 for w, n in documents) / clauses))
+
+
 @dataclass
 class ToxicityModel:
-    """The learned stems with their weights, and the document weight that scores 0.5."""
+    """The learned stems with their weights, the chance matches, and the document weight that scores 0.5."""
 
     stems: dict[str, float] = field(default_factory=dict)
     threshold: float = 0.7
+    chance: Chance = Chance()
 
     def reader(self) -> _Reader:
-        return _Reader(self.stems)
+        return _Reader(self.stems, self.chance)
 
     def weight(self, text: Column) -> Column:
-        """The summed weight of all clauses of a text."""
+        """The summed weight of all clauses of a text beyond chance."""
         reader = self.reader
 
         @F.pandas_udf("double")
@@ -130,8 +156,8 @@ class ToxicityModel:
 class _Reader:
     """The lexicon as an automaton that finds candidate texts, and the grammar run over their clauses."""
 
-    def __init__(self, stems: dict[str, float]):
-        self.stems = stems
+    def __init__(self, stems: dict[str, float], chance: Chance = Chance()):
+        self.stems, self.chance = stems, chance
         self.words = {w: (role, 1.0) for role, words in (("reporting", REPORTING), ("negation", NEGATIONS), ("target", TARGETS), ("threat", THREATS), ("insult", INSULTS)) for w in words}
         self.lengths = sorted({len(s) for s in stems}, reverse=True)
         self.finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -151,7 +177,14 @@ class _Reader:
         text = text.lower()
         if not any(end == n - 1 or not text[end - n].isalnum() for end, n in self.finder.iter(text)):
             return 0.0
-        return sum(clause_weight([self.symbol(w) for w in WORD.findall(clause)]) for clause in CLAUSE.split(text))
+        clauses = [words for clause in CLAUSE.split(text) if (words := WORD.findall(clause))]
+        return self.chance.beyond(sum(clause_weight([self.symbol(w) for w in words]) for words in clauses), len(clauses))
+
+
+@F.pandas_udf(LongType())
+def clause_count(texts: pd.Series) -> pd.Series:
+    """The number of clauses that hold a word."""
+    return pd.Series([sum(WORD.search(clause) is not None for clause in CLAUSE.split(t)) for t in texts], dtype="int64")
 
 
 def _stems_of(text: str) -> set[str]:
@@ -214,7 +247,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     if not sizes.get(1) or not sizes.get(0):
         return ToxicityModel()
     model = ToxicityModel(significant_stems(stem_counts(texts), sizes[1], sizes[0]))
-    weighed = texts.select(F.round(model.weight(F.col("text")), 2).alias("weight"), "label")
-    rows = weighed.groupBy("weight").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") != 1).alias("other")).collect()
-    model.threshold = best_threshold([(r.weight, r.toxic, r.other) for r in rows])
+    weighed = texts.select(model.weight(F.col("text")).alias("weight"), clause_count("text").alias("clauses"), (F.col("label") == 1).alias("toxic")).collect()
+    model.chance = chance_of([(r.weight, r.clauses) for r in weighed if not r.toxic])
+    counts = Counter((round(model.chance.beyond(r.weight, r.clauses), 2), r.toxic) for r in weighed)
+    model.threshold = best_threshold([(w, counts[w, True], counts[w, False]) for w in {w for w, _ in counts}])
     return model

@@ -65,6 +65,16 @@ def test_toxicity_grammar():
     assert read.document("Grumbolo!") == pytest.approx(0.9) and read.document("begrumbolo") == 0
 
 
+def test_chance_matches_do_not_make_long_texts_toxic(spark):
+    # Made up for the test: one clean document in twenty holds a word that toxic ones hold often.
+    clean = [f"a fine day number {i}. it rained. " * 5 + "the idiot light is on. " * (i % 20 == 0) for i in range(400)]
+    toxic = [f"you idiot number {i}. what an idiot. idiot. it rained. " for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(clean + toxic)), "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") >= len(clean)).cast("int").alias("label")))
+    texts = spark.createDataFrame([("".join(clean),), (toxic[0],), (clean[1],), ("".join(toxic),)], "text string")
+    assert [r.s >= 0.5 for r in texts.coalesce(1).select(model.score(F.col("text")).alias("s")).collect()] == [False, True, False, True]
+
+
 def test_toxicity_without_labels_and_odd_rows(odd, spark):
     model = toxicity.fit_toxicity(odd, spark.createDataFrame([], "doc_id long, label int"))
     assert {r.s for r in odd.select(model.score(text_of()).alias("s")).collect()} == {0.0}
