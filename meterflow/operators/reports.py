@@ -307,12 +307,12 @@ def building_alias_components(staged: DataFrame) -> DataFrame:
     return named.join(named.groupBy("component").agg(F.count("*").alias("component_size")), "component").select("building_code", "component", "component_size")
 
 
-def cold_hot_mismatch(readings: DataFrame, threshold: float = 0.10, min_hours: int = 12) -> DataFrame:
+def cold_hot_mismatch(readings: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Substation days where the cold-water inlet and the building's hot-water meter disagree
     by more than ``threshold`` of the larger volume: ``itp_code, day, hours, cold_m3, hot_m3, rel_diff``.
 
-    Only hours that both meters reported are summed, and a day needs ``min_hours`` of
-    them. Missing and negative volumes don't count; of repeated messages for an
+    Only hours that both meters reported are summed; ``hours`` says how many a day has,
+    since few say less. Missing and negative volumes don't count; of repeated messages for an
     hour, the last received does.
     """
     channel = F.lower(F.trim("channel"))
@@ -327,7 +327,7 @@ def cold_hot_mismatch(readings: DataFrame, threshold: float = 0.10, min_hours: i
     )
     larger = F.greatest("cold_m3", "hot_m3")
     difference = F.when(larger > 0, F.abs(F.col("cold_m3") - F.col("hot_m3")) / larger).otherwise(0.0)
-    return daily.withColumn("rel_diff", difference).where((F.col("hours") >= min_hours) & (F.col("rel_diff") > threshold))
+    return daily.withColumn("rel_diff", difference).where(F.col("rel_diff") > threshold)
 
 
 def pump_stop_hours(facts_attr: DataFrame, running: float = 0.5) -> DataFrame:

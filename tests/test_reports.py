@@ -76,6 +76,12 @@ def test_cold_and_hot_are_compared_on_shared_hours(spark):
     assert [(r.day, r.hours, r.cold_m3, r.hot_m3, r.rel_diff) for r in got] == [(T(2025, 1, 2), 13, 130.0, 65.0, 0.5)]
 
 
+def test_a_day_with_an_outage_of_one_meter_still_raises_an_alert(spark):
+    rows = [("ХВС ИТП", h, 10.0) for h in range(24)] + [("ОДПУ ГВС", h, 4.0) for h in range(3)]
+    readings = spark.createDataFrame([(i, "1-1", c, T(2025, 1, 1, h), v, T(2025, 1, 1, h)) for i, (c, h, v) in enumerate(rows)], "reading_id long, itp_label string, channel string, read_at timestamp, volume_m3 double, received_at timestamp")
+    assert [(r.hours, r.cold_m3, r.hot_m3, r.rel_diff) for r in reports.cold_hot_mismatch(readings).collect()] == [(3, 30.0, 12.0, 0.6)]
+
+
 def test_alias_resolution_follows_the_latest_record(spark):
     components = spark.createDataFrame([("A", "A"), ("B", "A"), ("C", "C")], "building_code string, component string")
     records = [(1, 10, "B", T(2024, 1, 1)), (2, None, "b", T(2025, 1, 1)), (3, 11, "A", T(2024, 6, 1)), (4, 12, "Z", T(2026, 1, 1))]
