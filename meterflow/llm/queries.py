@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import hilbert_search, language, mixing, packing, quality, rotation_codes, simhash, token_counts, toxicity
+from meterflow.llm import hilbert_search, language, mixing, packing, pieces, quality, rotation_codes, simhash, token_counts, toxicity
 from meterflow.llm.tables import in_fold, read_table, text_of, training_labels
 from meterflow.session import cut_lineage
 
@@ -86,3 +86,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page with its most probable language."""
     return language.identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with digests of its pieces, an end piece included, and of the text that they decode to."""
+    documents, model = read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_documents(documents, model, end_id=2)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(documents, F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
