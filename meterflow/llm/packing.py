@@ -12,6 +12,7 @@ place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,18 +32,27 @@ UNIT = 8
 #: Pieces of one length are ranked in this many groups, so that a common length is no single task.
 SPREAD = 64
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that are too long for the splitter, which looks back over all of a run.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 class ByteTokenizer:
     """Byte-level BPE from a rank file; strings of special tokens are ordinary text."""
 
     def __init__(self, ranks: bytes):
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+        tokens = {base64.b64decode(t): int(r) for t, r in (line.split() for line in ranks.splitlines() if line)}
+        self.encoder = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.unsplit = tiktoken.Encoding("byte_bpe_unsplit", pat_str="(?s).+", mergeable_ranks=tokens, special_tokens={})
 
     def ids(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit numbers."""
-        return np.array(self.encoder.encode_ordinary(text), dtype="<u4").tobytes()
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoder.encode_ordinary(text[at : run.start()]) + self.unsplit.encode_ordinary(text[run.start() : end])
+            at = end
+        return np.array(ids + self.encoder.encode_ordinary(text[at:]), dtype="<u4").tobytes()
 
 
 def document_pieces(documents: DataFrame, rank_file: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:

@@ -112,6 +112,17 @@ def test_packing_keeps_every_token_once(odd):
     assert packing.pack(packing.document_pieces(odd.limit(0), queries.rank_file())).count() == 0
 
 
+@needs_tokenizers
+def test_very_long_runs_of_white_space():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    with open(queries.rank_file(), "rb") as f:
+        own = packing.ByteTokenizer(f.read())
+    for text in (" " * 1_000_000, "a" + " " * 1_000_000 + "b c", "a\n" + "\t" * 150_000 + " " * 150_000 + "\n.", "x" + " \u3000" * 60_000 + "\x1c1"):
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_window_plan_uses_up_any_histogram():
     random = np.random.default_rng(5)
     for histogram in (np.zeros(33, int), np.r_[0, random.integers(0, 50, 32)], np.r_[0, np.zeros(30, int), 9, 0], np.r_[0, 500, np.zeros(31, int)]):
