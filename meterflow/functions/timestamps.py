@@ -30,8 +30,15 @@ def utc_to_local(ts: Column, tz: str) -> Column:
 
 
 def truncate_local(grain: str, ts: Column, tz: str = "UTC") -> Column:
-    """Start of the ``grain`` bucket (hour, day, month) in time zone ``tz``, as a UTC instant."""
-    return local_to_utc(F.date_trunc(grain, utc_to_local(ts, tz)), tz)
+    """Start of the ``grain`` bucket (hour, day, month) in time zone ``tz``, as a UTC instant.
+
+    An hour is found by the minutes that the local clock shows, since a wall time that comes
+    twice in autumn doesn't tell which of its hours is meant.
+    """
+    local = utc_to_local(ts, tz)
+    if grain == "hour":
+        return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(local), F.lit(3_600_000_000)))
+    return local_to_utc(F.date_trunc(grain, local), tz)
 
 
 def coerce_timestamp(col: Column, day_first: bool = False, tz: str = "UTC") -> Column:

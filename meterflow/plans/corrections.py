@@ -47,15 +47,15 @@ def apply_corrections(wh: Warehouse, pipe: Pipeline) -> DataFrame:
 
     days = cut_lineage(staged.select(F.to_date("ts").alias("day")).distinct())
     new = staged.select(*READING, F.to_date("ts").alias("day"))
-    stored = wh.read("readings")
+    stored = wh.read_days("readings", days)
     if stored is not None:
-        new = new.join(stored.join(days, "day", "left_semi"), ["load_id", "row_num", "day"], "left_anti").select(*new.columns)
+        new = new.join(stored, ["load_id", "row_num", "day"], "left_anti").select(*new.columns)
     wh.append("readings", cut_lineage(new).hint("rebalance", "day"), ("day",))
 
-    readings = wh.read("readings").join(days, "day", "left_semi")
+    readings = wh.read_days("readings", days)
     facts = cut_lineage(current_facts(readings))
     wh.overwrite_partitions("measurements", facts, "day")
     wh.overwrite_partitions("replaced_readings", replaced_readings(readings, facts), "day")
-    refresh_touched_days(wh, days)
+    refresh_touched_days(wh, days, pipe.tz)
     wh.append("loads_done", ids)
     return wh.read("measurements")

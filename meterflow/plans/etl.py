@@ -47,16 +47,15 @@ def parse_normalize_loads(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame | N
 
 def enrich_time_features(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame) -> None:
     """Replace the enriched rows of the given loads."""
-    staged = loads.select_loads(wh.read("staged"), load_ids)
+    staged = wh.read_loads("staged", load_ids)
     wh.replace_loads("enriched", parse.enrich_time(staged), load_ids)
 
 
 def staged_for_loading(wh: Warehouse, load_ids: DataFrame | None = None) -> DataFrame:
     """Staged rows of the given loads (default: all) with quality ok and load defaults, tagged with the arrival order."""
     reg = wh.read("load_registry").select("load_id", "file_path", "modified_at")
-    ok = wh.read("staged").where(F.col("quality") == "ok")
-    if load_ids is not None:
-        ok = loads.select_loads(ok, load_ids)
+    rows = wh.read("staged") if load_ids is None else wh.read_loads("staged", load_ids)
+    ok = rows.where(F.col("quality") == "ok")
     withdrawn = wh.read("loads_withdrawn")
     if withdrawn is not None:
         ok = ok.join(withdrawn, "load_id", "left_anti")
@@ -68,9 +67,7 @@ def load_core_model(wh: Warehouse, pipe: Pipeline, order=core.BATCH_ORDER, load_
     loads (default: all staged ones); returns new facts."""
     staged = cut_lineage(staged_for_loading(wh, load_ids))
     load_dimensions(wh, pipe, staged, order)
-    stored = wh.read("measurements")
-    if stored is not None:
-        stored = stored.join(staged.select(F.to_date("ts").alias("day")).distinct(), "day", "left_semi")
+    stored = wh.read_days("measurements", staged.select(F.to_date("ts")))
     f = cut_lineage(core.append_new_measurements(stored, staged, order, pipe.meter_key))
     wh.append("measurements", f.hint("rebalance", "day"), ("day",))
     return f
@@ -136,13 +133,18 @@ def set_withdrawn(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame) -> DataFra
     so a later call with fewer ids restores the others. Unknown ids change nothing.
     """
     wh.overwrite("loads_withdrawn", cut_lineage(load_ids.select("load_id").distinct()))
+    rebuild_core(wh, pipe, pipe.order)
+    return publish(wh, pipe.tz)
+
+
+def rebuild_core(wh: Warehouse, pipe: Pipeline, order) -> None:
+    """Build the core tables anew from all staged rows, as if they had arrived in ``order``."""
     staged = cut_lineage(staged_for_loading(wh))
     wh.overwrite("buildings", core.upsert_buildings(staged, None, pipe.districts))
-    wh.overwrite("itp", core.upsert_itp(staged, None, pipe.order))
-    wh.overwrite("meters", core.upsert_meters(staged, None, pipe.order, pipe.meter_key))
-    facts = core.append_new_measurements(None, staged, pipe.order, pipe.meter_key)
+    wh.overwrite("itp", core.upsert_itp(staged, None, order))
+    wh.overwrite("meters", core.upsert_meters(staged, None, order, pipe.meter_key))
+    facts = core.append_new_measurements(None, staged, order, pipe.meter_key)
     wh.overwrite("measurements", facts.hint("rebalance", "day"), ("day",))
-    return publish(wh, pipe.tz)
 
 
 def refresh_feature_views(wh: Warehouse, tz: str = "UTC", day_start: int = 7, day_end: int = 22) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from meterflow.session import cut_lineage
 
 LOAD_BATCH = "load_batch"
+#: Days that a read names one by one; more are matched by a join, which doesn't skip partitions.
+MAX_NAMED_DAYS = 5_000
 _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -41,27 +43,58 @@ class Warehouse:
         return None if table is None else table.drop(LOAD_BATCH)
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException as e:
-            if e.getCondition() and e.getCondition().startswith(_ABSENT):
-                return None
-            raise
-
-    def append(self, name: str, df: DataFrame, partition_by=()) -> None:
-        w = df.write.mode("append")
+        # A partitioned table without rows has no files, so its columns are kept beside it.
+        for path in (self.path(name), self.path(f"_columns/{name}")):
+            try:
+                return self.spark.read.parquet(path)
+            except AnalysisException as e:
+                if not (e.getCondition() or "").startswith(_ABSENT):
+                    raise
+        return None
+
+    def read_days(self, name: str, days: DataFrame, column: str = "day") -> DataFrame | None:
+        """The rows of the given ``days`` (one date column). Only their partitions are read."""
+        table = self.read(name)
+        if table is None:
+            return None
+        days = days.toDF(column).where(F.col(column).isNotNull()).distinct()
+        named = [r[0] for r in days.limit(MAX_NAMED_DAYS + 1).collect()]
+        if len(named) > MAX_NAMED_DAYS:
+            return table.join(days, column, "left_semi")
+        return table.where(F.col(column).isin(named)) if named else table.limit(0)
+
+    def read_loads(self, name: str, load_ids: DataFrame) -> DataFrame | None:
+        """The rows of the given loads. Only the batches that were written for them are read."""
+        table = self._read(name)
+        if table is None:
+            return None
+        ids = load_ids.select("load_id").distinct()
+        batches = [r[0] for r in self._batches(name, ids).collect()]
+        return table.where(F.col(LOAD_BATCH).isin(batches)).join(ids, "load_id", "left_semi").drop(LOAD_BATCH) if batches else table.limit(0).drop(LOAD_BATCH)
+
+    def _batches(self, name: str, ids: DataFrame) -> DataFrame:
+        """The batches that may hold rows of the loads ``ids``: one for each time that they were written."""
+        index = self._read(f"{name}_batches")
+        if index is None:
+            return ids.select(F.col("load_id").alias(LOAD_BATCH)).limit(0)
+        return index.join(ids, "load_id", "left_semi").select(F.col("batch").alias(LOAD_BATCH)).distinct()
+
+    def _write(self, mode: str, name: str, df: DataFrame, partition_by) -> None:
+        w = df.write.mode(mode)
         if partition_by:
+            df.limit(0).write.mode("ignore").parquet(self.path(f"_columns/{name}"))
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
+    def append(self, name: str, df: DataFrame, partition_by=()) -> None:
+        self._write("append", name, df, partition_by)
+
     def overwrite(self, name: str, df: DataFrame, partition_by=()) -> None:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
+        self._write("overwrite", name, df, partition_by)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``df`` has rows for; the others stay."""
+        df.limit(0).write.mode("ignore").parquet(self.path(f"_columns/{name}"))
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name))
 
     def replace_loads(self, name: str, fresh: DataFrame, load_ids: DataFrame) -> None:
@@ -75,10 +108,13 @@ class Warehouse:
         existing = self._read(name)
         if existing is not None:
             ids = load_ids.select("load_id").distinct()
-            touched = cut_lineage(existing.join(ids, "load_id", "left_semi").select(LOAD_BATCH).distinct())
+            batches = [r[0] for r in self._batches(name, ids).collect()]
+            stored = existing.where(F.col(LOAD_BATCH).isin(batches)) if batches else existing.limit(0)
+            touched = cut_lineage(stored.join(ids, "load_id", "left_semi").select(LOAD_BATCH).distinct())
             if not touched.isEmpty():
-                self._remove(name, existing.join(touched, LOAD_BATCH, "left_semi"), touched, ids)
+                self._remove(name, stored.join(touched, LOAD_BATCH, "left_semi"), touched, ids)
         batch = F.lit(f"b{uuid.uuid4().hex}")
+        self.append(f"{name}_batches", fresh.select("load_id").distinct().withColumn("batch", batch))
         self.append(name, fresh.coalesce(self.spark.sparkContext.defaultParallelism).withColumn(LOAD_BATCH, batch), (LOAD_BATCH,))
 
     def _remove(self, name: str, rows: DataFrame, touched: DataFrame, ids: DataFrame) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.timestamps import utc_to_local
 from meterflow.operators import balances as bal
 from meterflow.operators import core, loads, parse
 from meterflow.plans import etl
@@ -20,10 +21,12 @@ from meterflow.plans.pipeline import Inputs, Pipeline
 from meterflow.plans.warehouse import Warehouse
 from meterflow.session import cut_lineage, is_folder, table_path
 from meterflow.sources.csv_scan import scan_csv_exports
-from meterflow.sources.drop import DEFAULT_DROP_ROOT, is_eligible
+from meterflow.sources.drop import DEFAULT_DROP_ROOT, is_csv, is_eligible
 from meterflow.sources.sheets import scan_workbooks
 
 BALANCE_PARTITION = "day_part"
+#: Workbooks that were listed before their rows arrived, by batch.
+WAITING = "listed_without_rows"
 
 
 def file_stream(reader, data_dir: str, name: str) -> DataFrame:
@@ -39,24 +42,36 @@ def file_stream(reader, data_dir: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", path.rpartition("/")[2]).parquet(data_dir)
 
 
-def refresh_touched_days(wh: Warehouse, days: DataFrame) -> None:
-    """Recompute the hourly and daily balances of the given UTC days from all
-    facts of those days, overwriting only those days' partitions."""
-    days = days.select(F.col("day").alias(BALANCE_PARTITION)).distinct()
-    facts = wh.read("measurements").join(days.withColumnRenamed(BALANCE_PARTITION, "day"), "day", "left_semi")
+def refresh_touched_days(wh: Warehouse, days: DataFrame, tz: str = "UTC") -> None:
+    """Recompute the hourly and daily balances of the days of ``tz`` that the UTC ``days``
+    reach into, overwriting only those days' partitions."""
+    local_day = lambda ts: F.to_date(utc_to_local(ts, tz))
+    ends = days.select(F.explode(F.array(F.col("day").cast("timestamp"), F.col("day").cast("timestamp") + F.expr("INTERVAL 86399 SECONDS"))).alias("ts"))
+    touched = cut_lineage(ends.select(local_day(F.col("ts")).alias(BALANCE_PARTITION)).distinct())
+    # A local day may begin on the UTC day before and end on the one after.
+    around = touched.select(F.explode(F.array(*(F.date_add(BALANCE_PARTITION, n) for n in (-1, 0, 1)))))
+    facts = wh.read_days("measurements", days if tz == "UTC" else around)
+    facts = facts.withColumn(BALANCE_PARTITION, local_day(F.col("ts"))).join(touched, BALANCE_PARTITION, "left_semi")
     flat = bal.measurements_flat(core.facts_with_attributes(facts, wh.read("meters"), wh.read("itp")))
-    hourly = cut_lineage(bal.hourly_balance(flat).withColumn(BALANCE_PARTITION, F.to_date("hour")))
-    daily = bal.daily_from_hourly(hourly).withColumn(BALANCE_PARTITION, F.to_date("day"))
+    hourly = cut_lineage(bal.hourly_balance(flat, tz).withColumn(BALANCE_PARTITION, local_day(F.col("hour"))))
+    daily = bal.daily_from_hourly(hourly, tz).withColumn(BALANCE_PARTITION, local_day(F.col("day")))
     wh.overwrite_partitions("hourly_balance", hourly, BALANCE_PARTITION)
     wh.overwrite_partitions("daily_balance", daily, BALANCE_PARTITION)
 
 
-def process_drop_batch(wh: Warehouse, inputs: Inputs, batch: DataFrame, root: str = DEFAULT_DROP_ROOT) -> None:
+def process_drop_batch(wh: Warehouse, inputs: Inputs, batch: DataFrame, batch_id: int = 0, root: str = DEFAULT_DROP_ROOT) -> None:
     """One micro-batch of new drop files: register, parse, enrich, load in
     arrival order ``(modified_at, file_path, row_num)`` and refresh the
-    balances of the days the batch's readings touch."""
+    balances of the days the batch's readings touch.
+
+    Workbooks that are listed before their rows arrive wait for :func:`load_late_workbooks`.
+    """
     listing = cut_lineage(batch.where(is_eligible(F.col("file_path"), root)))
     sheets = inputs.meter_sheets.join(listing.select("file_path"), "file_path", "left_semi")
+    csv = is_csv(F.col("file_path"))
+    waiting = listing.where(~csv).join(sheets.select("file_path").distinct(), "file_path", "left_anti")
+    waiting.write.mode("overwrite").parquet(f"{wh.path(WAITING)}/batch={batch_id}")
+    listing = listing.join(wh.spark.read.schema(listing.schema).parquet(f"{wh.path(WAITING)}/batch={batch_id}"), "file_path", "left_anti")
     pipe = etl.pending(wh, Pipeline(sheets, listing, inputs.building_registry, root=root, order=core.STREAM_ORDER))
     ids = etl.load_pending(wh, pipe, core.STREAM_ORDER)
     touched = pipe.staged.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day")).distinct()
@@ -64,6 +79,28 @@ def process_drop_batch(wh: Warehouse, inputs: Inputs, batch: DataFrame, root: st
     wh.append("loads_done", ids)
 
 
+def load_late_workbooks(wh: Warehouse, inputs: Inputs, root: str = DEFAULT_DROP_ROOT) -> None:
+    """Load workbooks whose rows have arrived since they were listed.
+
+    They may hold the first reading of an hour, or the first row of a meter, that other files
+    have supplied meanwhile. So the core model and the balances are built anew from the staged
+    rows, as if every file had come in time.
+    """
+    waiting = wh.read(WAITING)
+    if waiting is None or waiting.isEmpty():
+        return
+    waiting = waiting.drop("batch").join(inputs.meter_sheets.select("file_path").distinct(), "file_path", "left_semi").select(*inputs.drop_files.columns)
+    pipe = etl.pending(wh, Pipeline(inputs.meter_sheets.join(waiting, "file_path", "left_semi"), waiting, inputs.building_registry, root=root, order=core.STREAM_ORDER))
+    if pipe.listing.isEmpty():
+        return
+    etl.ingest(wh, pipe)
+    ids = etl.parse_normalize_loads(wh, pipe, pipe.listing.select("load_id"))
+    etl.enrich_time_features(wh, pipe, ids)
+    etl.rebuild_core(wh, pipe, core.STREAM_ORDER)
+    refresh_touched_days(wh, cut_lineage(wh.read("measurements").select("day").distinct()))
+    wh.append("loads_done", ids)
+
+
 def incremental_drop_stream(spark: SparkSession, inputs: Inputs, run_dir: str, root: str = DEFAULT_DROP_ROOT,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the drop listing into the core model until all available files
@@ -74,12 +111,13 @@ def incremental_drop_stream(spark: SparkSession, inputs: Inputs, run_dir: str, r
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = file_stream(reader, inputs.data_dir, "drop_files")
     query = (
-        stream.writeStream.foreachBatch(lambda df, _id: process_drop_batch(wh, inputs, df, root))
+        stream.writeStream.foreachBatch(lambda df, batch_id: process_drop_batch(wh, inputs, df, batch_id, root))
         .option("checkpointLocation", f"{run_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    load_late_workbooks(wh, inputs, root)
     daily = wh.read("daily_balance")
     if daily is None:
         return spark.createDataFrame([], "building_code string, day timestamp, supply double, return double, "
