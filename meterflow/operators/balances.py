@@ -119,3 +119,22 @@ def district_daily_balance(daily: DataFrame, buildings: DataFrame) -> DataFrame:
         F.col("sum_consumption").alias("consumption"),
         "avg_loss",
     )
+
+
+def balance_by_level(facts_attr: DataFrame, districts: DataFrame) -> DataFrame:
+    """Daily balances of substations, buildings, districts and the whole town:
+    ``day, level, district, building_code, itp_code, supply, return, consumption, loss``.
+
+    ``districts`` has one ``district`` per ``building_code``. ``level`` tells the total of the
+    buildings without a district from that of the town; both have no ``district``.
+    """
+    sums = [F.sum(c).alias(c) for c in BALANCE_METRICS]
+    flat = measurements_flat(facts_attr)
+    metric = {name: F.sum(F.when(F.col("metric") == m, F.col("value")).otherwise(F.lit(0.0))).alias(name) for name, m in BALANCE_METRICS.items()}
+    # Summed by substation first, so that only these few rows are repeated for each level.
+    daily = flat.groupBy(F.date_trunc("day", "timestamp").alias("day"), "building_code", "itp_code").agg(*metric.values())
+    daily = daily.join(districts.select("building_code", "district"), "building_code", "left")
+    columns = ["district", "building_code", "itp_code"]
+    grouped = daily.groupingSets([["day", *columns[:n]] for n in (3, 2, 1, 0)], "day", *columns).agg(F.grouping_id().alias("left_out"), *sums)
+    level = F.element_at(F.create_map(*(F.lit(x) for x in (0, "substation", 1, "building", 3, "district", 7, "town"))), F.col("left_out").cast("int"))
+    return grouped.select("day", level.alias("level"), *columns, *BALANCE_METRICS, (F.col("supply") - F.col("return")).alias("loss"))
