@@ -17,23 +17,25 @@ from meterflow.functions.numbers import parse_number
 from meterflow.functions.timestamps import coerce_timestamp, parse_iso_timestamp, utc_to_local
 from meterflow.functions.units import canonicalize_metric_unit, is_reasonable_value, normalize_unit
 from meterflow.operators import balances as bal
-from meterflow.operators import core, loads, models, parse, quality, reports
+from meterflow.operators import core, incidents, leaks, loads, models, parse, quality, registry, reports, revisions, shifts
 from meterflow.operators.features import attach_time_attributes as attach
 from meterflow.operators.registry import building_district_map as _district_map
 from meterflow.operators.registry import registry_district_conflicts as _district_conflicts
 from meterflow.plans import etl
 from meterflow.plans.pipeline import Inputs, Pipeline
 from meterflow.plans.warehouse import Warehouse
-from meterflow.session import new_run_dir
+from meterflow.session import cut_lineage, new_run_dir
 from meterflow.sources import drop
 from meterflow.sources.csv_scan import scan_csv_exports as _scan_csv
 from meterflow.sources.sheets import scan_workbooks as _scan_workbooks
+from meterflow.sources.sheets import unlisted_workbooks
 
 # Parameters of the published jobs.
 GLOB_PATTERNS = ("*.xlsx", "*.csv", "ведомость*", "")
 HISTORY_CUTOFF = "2025-01-01"           # folders before this day form the existing state
 REPROCESS_FOLDER = "2025-01-15"          # day folder whose loads are re-run
 WITHDRAWN_RANGE = ("2025-01-01", "2025-01-31")
+RESTORED_RANGE = ("2025-01-01", "2025-01-15")
 SOURCE_HEADERS = {"meter": ("счётчик",), "date": ("date",), "time": ("time",)}
 BUSINESS_ZONE = "Europe/Moscow"
 BACKFILL_RANGE = ("2024-12-01", "2024-12-31")
@@ -59,6 +61,10 @@ def _folder_before(day: str):
     return drop.folder_day(F.col("file_path")) < F.lit(day).cast("date")
 
 
+def _folder_within(days: tuple[str, str]):
+    return drop.folder_day(F.col("file_path")).between(*(F.lit(day).cast("date") for day in days))
+
+
 def _folder_is(day: str):
     return drop.folder_day(F.col("file_path")) == F.lit(day).cast("date")
 
@@ -560,8 +566,15 @@ def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full run, then take the files of one month's folders back out; returns the daily balance."""
     p, wh = _pipeline(spark, data_dir), _warehouse(spark, "withdraw")
     etl.run_etl(wh, p)
-    first, last = (F.lit(d).cast("date") for d in WITHDRAWN_RANGE)
-    return etl.set_withdrawn(wh, p, p.listing.where(drop.folder_day(F.col("file_path")).between(first, last)))
+    return etl.set_withdrawn(wh, p, p.listing.where(_folder_within(WITHDRAWN_RANGE)))
+
+
+def restore_withdrawn_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring half of a withdrawn month's files back; returns the facts that this adds or changes."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "restore")
+    etl.run_etl(wh, p)
+    etl.set_withdrawn(wh, p, p.listing.where(_folder_within(WITHDRAWN_RANGE)))
+    return etl.restore_loads(wh, p, p.listing.where(_folder_within(RESTORED_RANGE)))
 
 
 def publish_local_time_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -575,6 +588,65 @@ def publish_local_time_balances(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _aliases(p: Pipeline) -> DataFrame:
+    """The canonical code of every building spelling, written out because several steps use it."""
+    return cut_lineage(reports.building_alias_resolution(reports.building_alias_components(p.staged), p.building_registry))
+
+
+def district_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily district balances that count each building for its district at that time."""
+    p = _pipeline(spark, data_dir)
+    return registry.district_history(p.hourly, p.building_registry, _aliases(p))
+
+
+def balance_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balances of substations, buildings, districts and the whole town in one table."""
+    p = _pipeline(spark, data_dir)
+    return bal.balance_by_level(p.facts_attr, p.districts)
+
+
+def incident_meter_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each meter of the building read during an incident and just before it."""
+    inputs = _inputs(spark, data_dir)
+    p = Pipeline.from_inputs(inputs)
+    return incidents.incident_evidence(p.facts_attr, inputs.incident_marks, _aliases(p), OPEN_INCIDENT_END)
+
+
+def export_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each repeated or corrected export adds and removes; the rows themselves are written to ``changed_rows``."""
+    p, wh = _pipeline(spark, data_dir), _warehouse(spark, "revisions")
+    pairs = cut_lineage(revisions.versions(loads.profile_files(p.raw, p.listing)))
+    changes = cut_lineage(revisions.row_changes(p.raw, pairs))
+    wh.overwrite("changed_rows", changes.where("new <> old"))
+    return revisions.revision_summary(pairs, changes)
+
+
+def meter_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which each meter's readings keep their level."""
+    return shifts.level_shifts(_pipeline(spark, data_dir).facts_attr)
+
+
+def night_flow_leak_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each substation's lowest night flow of cold water against the four weeks before."""
+    from meterflow.streaming.telemetry import checked_readings, first_readings
+
+    readings = checked_readings(_inputs(spark, data_dir).table("water_meter_readings"))
+    return leaks.night_flow(first_readings(readings.where("reason is null")))
+
+
+def late_listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks whose rows have arrived but which aren't listed yet, with their waiting time."""
+    inputs = _inputs(spark, data_dir)
+    return unlisted_workbooks(inputs.table("sheet_deliveries"), inputs.drop_files)
+
+
+def dispatcher_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which substations to check each day, and for what, in plain Russian."""
+    inputs = _inputs(spark, data_dir)
+    facts = cut_lineage(Pipeline.from_inputs(inputs).facts_attr)
+    return incidents.recommendations(reports.pump_stop_hours(facts), reports.delta_t_band(facts), reports.cold_hot_mismatch(inputs.table("water_meter_readings")))
+
+
 # --- learned jobs ---------------------------------------------------------------------
 
 def consumption_forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,6 +659,14 @@ def incident_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.incident_risk_scores(p.ml_hourly_by_building, inputs.incident_marks, RISK_SPLIT, OPEN_INCIDENT_END)
 
 
+def incident_kind_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely kind of every incident from the readings around it, learned from marks confirmed before the split."""
+    inputs = _inputs(spark, data_dir)
+    p = Pipeline.from_inputs(inputs)
+    evidence = incidents.incident_evidence(p.facts_attr, inputs.incident_marks, _aliases(p), OPEN_INCIDENT_END)
+    return incidents.incident_kinds(evidence, inputs.incident_marks, RISK_SPLIT)
+
+
 def apply_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files so that later uploads correct earlier readings; returns the current facts."""
     from meterflow.plans.corrections import apply_corrections
@@ -616,6 +696,27 @@ def stream_meter_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, data_dir, new_run_dir(spark, "telemetry"))
 
 
+def silent_meter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on gateway meters that have fallen silent."""
+    from meterflow.streaming.keyed import silent_meter_alerts as run
+
+    return run(spark, data_dir, new_run_dir(spark, "silence"))
+
+
+def stream_cold_hot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the cold-water and hot-water readings of each substation and hour as they arrive."""
+    from meterflow.streaming.keyed import cold_hot_pairs as run
+
+    return run(spark, data_dir, new_run_dir(spark, "pairs"))
+
+
+def channel_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken reporting periods of each gateway meter and the outages between them."""
+    from meterflow.streaming.periods import reporting_periods as run
+
+    return run(spark, data_dir, new_run_dir(spark, "periods"))
+
+
 # --- reference SQL (DuckDB, over the input tables registered as views) -----------
 
 def _sql_role_position(role: str) -> str:

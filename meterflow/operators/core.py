@@ -162,3 +162,21 @@ def assign_keys(buildings: DataFrame, itp: DataFrame, meters: DataFrame) -> Data
         )
 
     return ids(buildings, "building").unionByName(ids(itp, "itp")).unionByName(ids(meters, "meter"))
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Facts of ``after`` that ``before`` lacks or has otherwise: ``meter_code, ts, change`` ('added' or 'changed'),
+    ``old_value, new_value, old_building_code, new_building_code, old_metric, new_metric, attributes_changed``.
+
+    Both are facts with their meter's attributes (:func:`facts_with_attributes`).
+    """
+    attributes = ("itp_code", "building_code", "metric", "unit")
+    side = lambda df, name: df.select("meter_code", "ts", F.struct("value", *attributes).alias(name))
+    both = side(after, "new").join(side(before, "old"), ["meter_code", "ts"], "left")
+    known = F.col("old").isNotNull()
+    different = known & ~F.struct(*(F.col(f"old.{c}") for c in attributes)).eqNullSafe(F.struct(*(F.col(f"new.{c}") for c in attributes)))
+    return both.where(~known | different | ~F.col("old.value").eqNullSafe(F.col("new.value"))).select(
+        "meter_code", "ts", F.when(known, "changed").otherwise("added").alias("change"),
+        *(F.col(f"{end}.{c}").alias(f"{end}_{c}") for c in ("value", "building_code", "metric") for end in ("old", "new")),
+        different.alias("attributes_changed"),
+    )

@@ -166,3 +166,15 @@ def quality_checkpoint(wh: Warehouse) -> DataFrame:
     wh.append("quality_results", report)
     wh.append("quality_samples", quality.offending_samples(staged).withColumn("run_at", run_at))
     return report.drop("run_at")
+
+
+def restore_loads(wh: Warehouse, pipe: Pipeline, load_ids: DataFrame) -> DataFrame:
+    """Bring withdrawn loads back; returns the facts that this adds or changes (see :func:`core.fact_changes`).
+
+    Ids that are unknown or not withdrawn change nothing.
+    """
+    before = cut_lineage(core_facts_with_attributes(wh))
+    withdrawn = wh.read("loads_withdrawn")
+    if withdrawn is not None:
+        set_withdrawn(wh, pipe, withdrawn.join(load_ids, "load_id", "left_anti"))
+    return core.fact_changes(before, core_facts_with_attributes(wh))

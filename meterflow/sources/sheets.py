@@ -43,3 +43,20 @@ def raw_rows(
     if materialize_csv and not csv_rows.isStreaming:
         csv_rows = cut_lineage(csv_rows)
     return sheets.unionByName(csv_rows)
+
+
+def unlisted_workbooks(deliveries: DataFrame, drop_files: DataFrame, at=None) -> DataFrame:
+    """Workbooks whose rows have arrived although no listing names them yet:
+    ``file_path, rows_waiting, first_delivered_at, waiting_seconds, versions``.
+
+    ``deliveries`` is the log of the workbook reader. ``at`` is the time of the report, by default that
+    of the latest delivery; later deliveries don't count.
+    """
+    at = deliveries.agg(F.max("delivered_at")).first()[0] if at is None else at
+    until = F.lit(at).cast("timestamp")
+    waiting = deliveries.where(F.col("delivered_at") <= until).join(drop_files.select("file_path"), "file_path", "left_anti")
+    first = F.min("delivered_at").alias("first_delivered_at")
+    latest = F.max(F.struct("delivered_at", "delivery_id", "row_count"))["row_count"].alias("rows_waiting")
+    found = waiting.groupBy("file_path").agg(latest, first, F.count_distinct("sha256").alias("versions"))
+    seconds = F.floor((F.unix_micros(until) - F.unix_micros("first_delivered_at")) / 1_000_000)
+    return found.select("file_path", "rows_waiting", "first_delivered_at", seconds.alias("waiting_seconds"), "versions")
