@@ -663,8 +663,8 @@ def incident_kind_classification(spark: SparkSession, data_dir: str) -> DataFram
     """The likely kind of every incident from the readings around it, learned from marks confirmed before the split."""
     inputs = _inputs(spark, data_dir)
     p = Pipeline.from_inputs(inputs)
-    evidence = incidents.incident_evidence(p.facts_attr, inputs.incident_marks, _aliases(p), OPEN_INCIDENT_END)
-    return incidents.incident_kinds(evidence, inputs.incident_marks, RISK_SPLIT)
+    traces = incidents.incident_traces(p.facts_attr, inputs.incident_marks, _aliases(p), OPEN_INCIDENT_END)
+    return incidents.incident_kinds(traces, inputs.incident_marks, RISK_SPLIT)
 
 
 def apply_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
