@@ -1,12 +1,11 @@
-"""Nearest neighbours by inner product along shifted Hilbert curves, completed exactly.
-
-Vectors are projected to a few dimensions, shifted differently for each of several
-Hilbert curves, and range-partitioned by their keys. Along a curve, each query is
-compared with its own and the neighbouring window of keys; the results of all curves
-merge into a first list, whose last score is the bar for the query. Then the stated
-set of queries passes all rows in blocks, and rows above the bar complete the list.
-Curves alone find few neighbours when a space has no coarse structure; the second
-pass makes every list whole.
+"""Nearest neighbours by inner product: exact search in blocks, with a first bound from Hilbert curves.
+
+The stated set of queries passes all rows in blocks, and every returned neighbour comes from
+this pass. Before it, vectors are projected to a few dimensions, shifted differently for each
+of several Hilbert curves, and range-partitioned by their keys. Each query is compared with its
+own and the neighbouring windows of keys, and the last score of the merged list is the bar
+that a row has to reach in the exact pass. The curves alone would miss neighbours, since the
+vectors may have no coarse structure.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import text_of
@@ -29,7 +29,7 @@ from meterflow.session import cut_lineage
 
 #: Words of up to this many letters tell languages apart; longer ones are rarer and are left out.
 SHORT = 4
-#: Words that the likelihoods know, at most, most frequent first.
+#: Words of each language that the likelihoods know, at most, most frequent first.
 MAX_WORDS = 20_000
 #: Log-likelihoods count for this much: words of a text aren't independent.
 TEMPER = 0.3
@@ -37,7 +37,29 @@ TEMPER = 0.3
 LEAN = 5.0
 
 _WORD = re.compile(r"[^\W\d_]+")
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|head|footer|aside)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
+#: Elements whose text isn't part of what a page says.
+_OPENING = re.compile(r"<(script|style|nav|head|footer|aside)\b", re.IGNORECASE)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "nav", "head", "footer", "aside")} | {"!--": re.compile("-->")}
+
+
+def visible_text(page: str) -> str:
+    """The text of a page without tags, comments and hidden elements, read in one pass.
+
+    An element or comment that is never closed counts as a mere tag.
+    """
+    parts, at, unclosed = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        opening = _OPENING.match(page, start)
+        name = "!--" if page.startswith("<!--", start) else opening[1].lower() if opening else None
+        closing = _CLOSING[name].search(page, start + 1 + len(name)) if name and name not in unclosed else None
+        if name and not closing:
+            unclosed.add(name)
+        end = closing.end() if closing else page.find(">", start) + 1
+        if not end:
+            break
+        parts.append(page[at:start])
+        at = end
+    return " ".join([*parts, page[at:]])
 
 
 def short_words(text: str) -> list[str]:
@@ -58,7 +80,9 @@ def word_likelihoods(documents: DataFrame) -> tuple[list[str], dict[str, list[fl
     counts = cut_lineage(documents.filter("lang is not null").select("lang", text_of().alias("text")).mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     langs = sorted(totals)
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).orderBy(F.desc("total"), "word").limit(MAX_WORDS).collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    known = counts.withColumn("rank", rank).filter(F.col("rank") <= MAX_WORDS).select("word").distinct()
+    frequent = counts.join(known, "word", "left_semi").groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
     return langs, {r.word: [math.log((r.n.get(lang, 0) + 0.5) / (totals[lang] + 0.5 * MAX_WORDS)) for lang in langs] for r in frequent}
 
 
@@ -69,7 +93,7 @@ def text_evidence(page: Column, langs: list[str], likelihoods: dict[str, list[fl
     def weigh(pages: pd.Series) -> pd.Series:
         evidence = []
         for page in pages:
-            known = Counter(w for w in short_words(html.unescape(_HIDDEN.sub(" ", page or ""))) if w in likelihoods)
+            known = Counter(w for w in short_words(html.unescape(visible_text(page or ""))) if w in likelihoods)
             evidence.append([TEMPER * sum(n * likelihoods[w][i] for w, n in known.items()) for i in range(len(langs))])
         return pd.Series(evidence)
 
@@ -109,10 +133,12 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         counted = cut_lineage(read.filter(F.col(clue) != "").groupBy(clue).agg(*(F.log((s + 0.1) / overall[i]).alias(f"{clue}{i}") for i, s in enumerate(shares))))
         found = found.join(counted, clue, "left")
     for group in ("domain", "host"):
-        found = found.join(cut_lineage(read.groupBy(group).agg(*(s.alias(f"{group}{i}") for i, s in enumerate(shares)))), group)
+        # Pages without an address have nothing in common, so they get no prior from each other.
+        counted = cut_lineage(read.filter(F.col(group) != "").groupBy(group).agg(*(s.alias(f"{group}{i}") for i, s in enumerate(shares))))
+        found = found.join(counted, group, "left")
 
     def leaning(group: str, wider: list[Column]) -> list[Column]:
-        others = [F.greatest(F.col(f"{group}{i}") - F.col(f"p{i}"), F.lit(0.0)) for i in every]
+        others = [F.greatest(F.coalesce(F.col(f"{group}{i}") - F.col(f"p{i}"), F.lit(0.0)), F.lit(0.0)) for i in every]
         total = sum(others[1:], others[0])
         return [(n + LEAN * w) / (total + LEAN) for n, w in zip(others, wider, strict=True)]
 

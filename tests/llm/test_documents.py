@@ -177,3 +177,34 @@ def test_languages_combine_evidence(spark):
     found = {r.page_id: r for r in language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()}
     assert (found[1].lang, found[2].lang, found[4].lang) == ("de", "de", "en") and found[3].lang in ("de", "en")
     assert language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs.limit(0)).count() == 0
+
+
+def test_visible_text_is_read_in_one_pass():
+    import re
+    import time
+
+    pattern = re.compile(r"<!--.*?-->|<(script|style|nav|head|footer|aside)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
+    draw = np.random.default_rng(1)
+    marks = ["<script>", "</SCRIPT >", "<!--", "-->", "<p>", "a", "<", ">", "<head", "</head>", "<header>", " b ", "<nav x>", "</nav"]
+    for _ in range(3000):
+        page = "".join(draw.choice(marks, 12))
+        assert language.visible_text(page) == pattern.sub(" ", page)
+    started = time.monotonic()
+    for page in ("<script>" * 125_000, "<" * 1_000_000, "<!--" * 250_000, "<nav><aside>" * 80_000):
+        language.visible_text(page)
+    assert time.monotonic() - started < 4
+
+
+def test_pages_without_an_address_do_not_sway_each_other(spark):
+    docs = spark.createDataFrame([("the of and to in is it " * 20_000, "en"), ("der die und das ist in es " * 20_000, "de")], "text string, lang string")
+    pages = [(i, None, "<p>the of and to is it") for i in range(100)] + [(100 + i, None, "<p>der und") for i in range(3)]
+    found = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
+    assert {(r.page_id < 100, r.lang) for r in found} == {(True, "en"), (False, "de")}
+
+
+def test_held_out_languages(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("lang is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    pages = docs.where(held_out).select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.col("text").alias("html"))
+    found = language.identify_languages(pages, docs.where(~held_out)).join(docs.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("true")), "page_id")
+    assert all(r.right >= 0.97 for r in found.groupBy("true").agg(F.avg((F.col("lang") == F.col("true")).cast("int")).alias("right")).collect())
