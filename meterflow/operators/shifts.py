@@ -51,7 +51,9 @@ class _LevelShifts:
         self.values.append(row["value"])
 
     def terminate(self) -> Iterator[tuple]:
-        begins, before = level_runs(self.values) if self.values else [], None
+        if not self.values:  # a task without a meter
+            return
+        begins, before = level_runs(self.values), None
         for begin, end in zip(begins, [*begins[1:], len(self.values)], strict=True):
             level = float(np.mean(self.values[begin:end]))
             yield self.meter, self.days[begin], self.days[end - 1], end - begin, level, None if before is None else level - before

@@ -135,3 +135,4 @@ def test_level_shifts_equal_an_exhaustive_search(spark):
     found = [tuple(r) for r in level_shifts(spark.createDataFrame(facts, FACTS)).orderBy("first_day").collect()]
     day = lambda n: (START + dt.timedelta(days=n)).date()
     assert found == [("m1", day(0), day(15), 16, pytest.approx(1.55), None), ("m1", day(16), day(31), 16, pytest.approx(9.55), pytest.approx(8.0))]
+    assert level_shifts(spark.createDataFrame(facts[:0], FACTS)).collect() == []
