@@ -41,6 +41,7 @@ BUSINESS_ZONE = "Europe/Moscow"
 BACKFILL_RANGE = ("2024-12-01", "2024-12-31")
 FORECAST_HORIZON = ("2025-03-25 00:00:00", "2025-03-31 23:00:00")
 RISK_SPLIT = "2025-02-15 00:00:00"
+FIRST_VERDICTS_UNTIL = "2025-01-01 00:00:00"
 OPEN_INCIDENT_END = "2025-04-01 00:00:00"
 UNKNOWN_LOAD_ID = "00000000000000000000000000000000"
 
@@ -667,6 +668,16 @@ def incident_kind_classification(spark: SparkSession, data_dir: str) -> DataFram
     return incidents.incident_kinds(traces, inputs.incident_marks, RISK_SPLIT)
 
 
+def refit_on_dispatcher_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether incident marks are told apart better after refitting on newer verdicts; the better model is kept."""
+    from meterflow.plans.verdicts import refit_on_verdicts
+
+    inputs = _inputs(spark, data_dir)
+    p = Pipeline.from_inputs(inputs)
+    traces = incidents.incident_traces(p.facts_attr, inputs.incident_marks, _aliases(p), OPEN_INCIDENT_END)
+    return refit_on_verdicts(_warehouse(spark, "verdicts"), inputs.incident_marks, traces, FIRST_VERDICTS_UNTIL, RISK_SPLIT)
+
+
 def apply_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files so that later uploads correct earlier readings; returns the current facts."""
     from meterflow.plans.corrections import apply_corrections
