@@ -1,13 +1,14 @@
 """The language of web pages, from several kinds of evidence.
 
-Four sources are combined by Bayes' rule: the likelihood of the page's short words
+Four sources are combined by Bayes' rule: the likelihood of the page's words
 in each language, learned from documents of known language; the language that the
 markup declares; the suffix of the host's address; and a prior from the other pages
 of its host. How far declarations and suffixes can be trusted is counted on the pages
 themselves. A host's prior leans on its domain's, and that on all pages, the more the
 fewer pages it has.
 
-A page without text, declaration or address is judged by what it has. Without any
+A page without text, declaration or address is judged by what it has, and a tie goes to
+the language first in the alphabet. Repeated rows all count and score alike. Without any
 documents of known language there are no languages to choose from, and no rows.
 """
 
@@ -27,8 +28,6 @@ from pyspark.sql import functions as F
 from meterflow.llm.tables import text_of
 from meterflow.session import cut_lineage
 
-#: Words of up to this many letters tell languages apart; longer ones are rarer and are left out.
-SHORT = 4
 #: Words of each language that the likelihoods know, at most, most frequent first.
 MAX_WORDS = 20_000
 #: Log-likelihoods count for this much: words of a text aren't independent.
@@ -62,18 +61,18 @@ def visible_text(page: str) -> str:
     return " ".join([*parts, page[at:]])
 
 
-def short_words(text: str) -> list[str]:
-    return [w for w in _WORD.findall(text.lower()) if len(w) <= SHORT]
+def words_of(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
 def word_likelihoods(documents: DataFrame) -> tuple[list[str], dict[str, list[float]]]:
-    """The languages of ``documents`` and, for each frequent short word, its log-likelihood in each."""
+    """The languages of ``documents`` and, for each frequent word, its log-likelihood in each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: dict[str, Counter] = {}
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-                counts.setdefault(lang, Counter()).update(short_words(text.as_py()))
+                counts.setdefault(lang, Counter()).update(words_of(text.as_py()))
             rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
             yield pa.RecordBatch.from_pylist([{"lang": a, "word": b, "n": n} for a, b, n in rows], pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
 
@@ -93,7 +92,7 @@ def text_evidence(page: Column, langs: list[str], likelihoods: dict[str, list[fl
     def weigh(pages: pd.Series) -> pd.Series:
         evidence = []
         for page in pages:
-            known = Counter(w for w in short_words(html.unescape(visible_text(page or ""))) if w in likelihoods)
+            known = Counter(w for w in words_of(html.unescape(visible_text(page or ""))) if w in likelihoods)
             evidence.append([TEMPER * sum(n * likelihoods[w][i] for w, n in known.items()) for i in range(len(langs))])
         return pd.Series(evidence)
 

@@ -14,7 +14,7 @@ import re
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,8 +23,6 @@ from meterflow.session import cut_lineage
 DIMENSIONS = ("source", "lang", "topic")
 #: Raking ends when every share is within this of its target.
 TOLERANCE = 1e-4
-#: Sweeps over all dimensions that run as one Spark job.
-SWEEPS = 3
 #: The share of all words that sampling keeps at least.
 KEEP = 0.85
 
@@ -57,32 +55,29 @@ def smoothed_targets(cells: DataFrame, dimension: str, exponent: float) -> DataF
     1 keeps the shares as they are, 0 makes them equal.
     """
     sizes = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("words"), F.lit(exponent)).alias("size"))
-    return sizes.select("value", (F.col("size") / F.sum("size").over(Window.partitionBy(F.lit(0)))).alias("target"))
+    total = sizes.agg(F.sum("size")).first()[0]
+    return sizes.select("value", (F.col("size") / F.lit(total)).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` with a ``weight`` whose shares match the ``targets`` (``value, target``) of every dimension.
 
     Values without a target keep weight 0. Where no weights can meet all targets,
-    raking stops once a job brings them no closer.
+    raking stops once a sweep over the dimensions brings them no closer. Each step sums
+    the weights of a dimension's values and joins the totals, so a value may hold any number of cells.
     """
-    for dimension, target in targets.items():
-        cells = cells.join(target.select(F.col("value").alias(f"_{dimension}"), F.col("target").alias(f"_{dimension}_target")), F.col(dimension) == F.col(f"_{dimension}"), "left").drop(f"_{dimension}")
     cells = cells.withColumn("weight", F.col("words").cast("double"))
     off, closer = float("inf"), True
     while off > TOLERANCE and closer:
-        for _ in range(SWEEPS):
-            for dimension in targets:
-                held = F.sum("weight").over(Window.partitionBy(dimension))
-                cells = cells.withColumn("weight", F.when(held > 0, F.col("weight") * F.coalesce(f"_{dimension}_target", F.lit(0.0)) / held).otherwise(0.0))
-        cells = cut_lineage(cells)
-        gaps = [
-            cells.groupBy(dimension).agg(F.abs(F.sum("weight") - F.coalesce(F.first(f"_{dimension}_target"), F.lit(0.0))).alias("gap")).select(F.max("gap").alias("gap"))
-            for dimension in targets
-        ]
-        now = max(r.gap or 0.0 for gap in gaps for r in gap.collect())
-        off, closer = now, now < 0.9 * off
-    return cells.drop(*(f"_{dimension}_target" for dimension in targets))
+        gaps = []
+        for dimension, target in targets.items():
+            held = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("weight").alias("held")).join(target, "value")
+            gaps.append(held.agg(F.max(F.abs(F.col("held") - F.col("target")))).first()[0] or 0.0)
+            factor = F.when(F.col("held") > 0, F.col("target") / F.col("held")).alias("_factor")
+            scaled = cells.join(held.select(F.col("value").alias(dimension), factor), dimension, "left")
+            cells = cut_lineage(scaled.withColumn("weight", F.col("weight") * F.coalesce("_factor", F.lit(0.0))).drop("_factor"))
+        off, closer = max(gaps), max(gaps) < 0.9 * off
+    return cells
 
 
 def with_cell(documents: DataFrame) -> DataFrame:
@@ -122,7 +117,7 @@ def sampling_rates(cells: DataFrame, exponents: dict[str, float], keep: float =
     their share stay whole and fall short of it, so that they don't thin out the others.
     """
     totals = cut_lineage(cells.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")))
-    raked = rake(totals, {d: smoothed_targets(totals, d, exponents[d]) for d in DIMENSIONS})
+    raked = rake(totals, {d: cut_lineage(smoothed_targets(totals, d, exponents[d])) for d in DIMENSIONS})
     rate = F.col("weight") / F.col("words") * scale_to_keep(raked, keep)
     return cut_lineage(raked.select(*DIMENSIONS, F.least(rate, F.lit(1.0)).alias("rate")))
 

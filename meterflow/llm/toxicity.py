@@ -45,8 +45,6 @@ REPORTING = "said says called wrote reported claimed sagte schrieb nannte dit é
 STEM_LENGTHS = (4, 5, 6)
 #: Labelled documents that the lexicon and the threshold are fitted on, at most.
 MAX_LABELLED = 20_000
-#: Learned stems kept in the lexicon at most, most significant first.
-MAX_STEMS = 20_000
 #: Standard deviations above the mean up to which a text's weight counts as chance.
 DEVIATIONS = 3
 
@@ -210,6 +208,7 @@ def significant_stems(counts: DataFrame, toxic: int, other: int) -> dict[str, fl
 
     A stem must pass a likelihood-ratio test whose bar rises with the number of
     stems tested. Of nested stems with nearly the same documents, the longest stays.
+    All that pass are kept: the bounded number of labelled documents bounds them too.
     """
     share = toxic / (toxic + other)
     n = F.col("toxic") + F.col("other")
@@ -219,7 +218,7 @@ def significant_stems(counts: DataFrame, toxic: int, other: int) -> dict[str, fl
 
     tested = cut_lineage(counts.filter(n >= 3).withColumn("g", 2 * (term(F.col("toxic"), share) + term(F.col("other"), 1 - share))))
     bar = 2 * math.log(max(tested.count(), 2)) + 2
-    found = tested.filter((F.col("g") >= bar) & (F.col("toxic") > n * max(0.6, share))).orderBy(F.desc("g"), "stem").limit(MAX_STEMS).collect()
+    found = tested.filter((F.col("g") >= bar) & (F.col("toxic") > n * max(0.6, share))).collect()
     held = {r.stem: r.toxic for r in found}
     covered = {s[:k] for s, docs in held.items() for k in range(1, len(s)) if docs >= 0.9 * held.get(s[:k], math.inf)}
     return {r.stem: r.toxic / (r.toxic + r.other) for r in found if r.stem not in covered}

@@ -202,6 +202,13 @@ def test_pages_without_an_address_do_not_sway_each_other(spark):
     assert {(r.page_id < 100, r.lang) for r in found} == {(True, "en"), (False, "de")}
 
 
+def test_long_words_tell_languages_apart(spark):
+    docs = spark.createDataFrame([("the different whatever", "en"), ("der zwischen vielleicht", "de")], "text string, lang string")
+    pages = [(1, None, "whatever different"), (2, None, "vielleicht"), (2, None, "vielleicht"), (3, None, "zwischen " * 200_000)]
+    found = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs).collect()
+    assert sorted((r.page_id, r.lang) for r in found) == [(1, "en"), (2, "de"), (2, "de"), (3, "de")]
+
+
 def test_held_out_languages(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("lang is not null")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
