@@ -1,6 +1,7 @@
 """Corrected readings, named source headers, gateway telemetry and incident costs on small made-up rows."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -81,6 +82,25 @@ def test_telemetry_keeps_first_arrivals_however_batches_fall(spark):
     assert reasons == {6: "no_channel", 7: "no_volume", 8: "no_substation,no_volume"}
 
 
+def test_telemetry_renews_only_the_days_that_new_readings_touch(spark):
+    data, run_dir = (tempfile.mkdtemp(prefix="telemetry-") for _ in range(2))
+    schema = "reading_id long, itp_label string, channel string, read_at timestamp, volume_m3 double, received_at timestamp"
+    day = lambda n, hour=5: dt.datetime(2025, 1, n, hour)
+
+    def run(part):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{data}/water_meter_readings.parquet")
+        return sorted((r.reading_id, r.ts, r.value) for r in stream_meter_telemetry(spark, data, run_dir).collect())
+
+    files = lambda n: {f for f in os.listdir(f"{run_dir}/facts/day=2025-01-0{n}") if f.endswith(".parquet")}
+    assert run([]) == []
+    assert run([(1, "1-1", "ХВС", day(1), 1.0, day(9)), (2, "1-1", "ХВС", day(2), 2.0, day(9))]) == [(1, day(1), 1.0), (2, day(2), 2.0)]
+    first, second = files(1), files(2)
+    # Reading 3 came before reading 2 did, and reading 4 is of another hour.
+    found = run([(3, "1-1", "ХВС", day(2), 3.0, day(8)), (4, "1-1", "ХВС", day(2, 6), 4.0, day(9))])
+    assert found == [(1, day(1), 1.0), (3, day(2), 3.0), (4, day(2, 6), 4.0)]
+    assert files(1) == first and not files(2) & second
+
+
 def test_incident_cost_beyond_normal_loss(spark):
     hour = lambda h: dt.datetime(2025, 1, 1, h)
     losses = [("A", hour(h), loss) for h, loss in enumerate([1.0, 2.0, 10.0, 20.0, 3.0, 6.0])] + [("A2", hour(2), 5.0), ("B", hour(1), 1.0)]
