@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from meterflow.llm.tables import text_of
 from meterflow.session import cut_lineage
 
-#: Words of each language that the likelihoods know, at most, most frequent first.
+#: Words of each language that the likelihoods know, at most, most frequent first. Equally frequent words that
+#: don't all fit are left out together.
 MAX_WORDS = 20_000
 #: Log-likelihoods count for this much: words of a text aren't independent.
 TEMPER = 0.3
@@ -79,8 +80,11 @@ def word_likelihoods(documents: DataFrame) -> tuple[list[str], dict[str, list[fl
     counts = cut_lineage(documents.filter("lang is not null").select("lang", text_of().alias("text")).mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     langs = sorted(totals)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    known = counts.withColumn("rank", rank).filter(F.col("rank") <= MAX_WORDS).select("word").distinct()
+    # Frequencies are ranked instead of words: there are few different ones, however many words a language has.
+    so_far = F.sum("words").over(Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0))
+    enough = counts.groupBy("lang", "n").agg(F.count("*").alias("words")).withColumn("so_far", so_far).filter(F.col("so_far") <= MAX_WORDS)
+    least = enough.groupBy("lang").agg(F.min("n").alias("least"))
+    known = counts.join(F.broadcast(least), "lang").filter("n >= least").select("word").distinct()
     frequent = counts.join(known, "word", "left_semi").groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
     return langs, {r.word: [math.log((r.n.get(lang, 0) + 0.5) / (totals[lang] + 0.5 * MAX_WORDS)) for lang in langs] for r in frequent}
 
