@@ -123,7 +123,8 @@ def close_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
     home = placed.filter("home").select("anchor", F.col("bits").alias("a"))
     visiting = placed.select("anchor", F.col("bits").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return home.join(visiting, "anchor").filter(near).select("a", "b")
+    # Both sides have many rows for each fingerprint, far more than their estimated size tells, so neither is broadcast.
+    return home.hint("merge").join(visiting, "anchor").filter(near).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -57,6 +57,11 @@ def test_anchors_find_every_close_pair(spark):
     assert {(r.a, r.b) for r in found} == pairs
 
 
+def test_close_fingerprints_are_found_without_a_broadcast(spark):
+    pairs = simhash.close_pairs(spark.createDataFrame([(1,), (2,)], "bits long"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_grammar():
     read = toxicity._Reader({"grumb": 0.9})
     plain, negated = read.document("what an idiot"), read.document("that is not an idiot")
