@@ -28,9 +28,9 @@ from meterflow.llm.tables import text_of
 
 SPACE = "▁"
 #: Words whose pieces a task remembers; the memory is emptied when full.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 200_000
 #: Pieces that a task hands on at once.
-PIECES_PER_BATCH = 1_000_000
+PIECES_PER_BATCH = 250_000
 
 _words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
 
@@ -138,28 +138,30 @@ class Encoder:
         self.normaliser = Normaliser(proto.normalizer_spec)
         across = any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces if p.type == kind.NORMAL)
         self.words = _whole if across or proto.trainer_spec.model_type != proto.trainer_spec.BPE else _words
-        self.sizes = np.array([len(p.piece) for p in proto.pieces], "<i4")
-        # How many bytes follow a byte at the start of a character; -1 for other pieces.
-        self.lead = np.array([sum(int(p.piece[1:-1], 16) >= n for n in (0xC0, 0xE0, 0xF0)) if p.type == kind.BYTE else -1 for p in proto.pieces])
+        self.sizes = np.array([1 if p.type == kind.BYTE else len(p.piece) for p in proto.pieces], "<i4")
+        # Bytes that go on with a character which a byte before them began.
+        self.continues = np.array([p.type == kind.BYTE and 0x80 <= int(p.piece[1:-1], 16) < 0xC0 for p in proto.pieces])
         # Words reach the model normalised already.
         proto.normalizer_spec.Clear()
         proto.normalizer_spec.name, proto.normalizer_spec.add_dummy_prefix, proto.normalizer_spec.remove_extra_whitespaces = "identity", False, False
         self.model = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _sizes(self, ids: np.ndarray) -> np.ndarray:
+        """The number of characters that each piece stands for."""
+        sizes = self.sizes[ids]
+        # The last byte of a character outside the vocabulary stands for all of it.
+        sizes[:-1][self.continues[ids[1:]]] = 0
+        return sizes
 
     def _segment(self, words: list[str]) -> None:
         """Remember the pieces of ``words``, which are segmented as one text."""
         ids = self.model.encode("".join(words), return_type="numpy").astype("<i4")
-        sizes, left = self.sizes[ids], 0
-        for at in np.flatnonzero(self.lead[ids] >= 0).tolist():
-            # The last byte of a character outside the vocabulary stands for all of it.
-            left = left - 1 if left else int(self.lead[ids[at]])
-            sizes[at] = 0 if left else 1
         # Where each word ends; pieces without a size end with those that follow.
-        cuts = 4 * np.searchsorted(np.cumsum(sizes), np.cumsum([len(word) for word in words]))
-        pieces, spans, start = ids.tobytes(), sizes.tobytes(), 0
+        cuts = 4 * np.searchsorted(np.cumsum(self._sizes(ids)), np.cumsum([len(word) for word in words]))
+        pieces, start = ids.tobytes(), 0
         for word, end in zip(words, (cuts + 4).tolist(), strict=True):
-            self.known[word] = pieces[start:end], spans[start:end]
+            self.known[word] = pieces[start:end]
             start = end
 
     def _learn(self, words: set[str]) -> None:
@@ -178,10 +180,9 @@ class Encoder:
             self.known.clear()
         if new := set(words).difference(self.known):
             self._learn(new)
-        found = list(map(self.known.__getitem__, words))
-        sizes = np.frombuffer(b"".join([f[1] for f in found]), "<i4")
-        places = origins[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
-        return np.frombuffer(b"".join([f[0] for f in found]), "<i4"), places[:-1], places[1:]
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4")
+        places = origins[np.concatenate([[0], np.cumsum(self._sizes(ids))])].astype(np.int32)
+        return ids, places[:-1], places[1:]
 
 
 def read_model(documents: DataFrame, model_file: str):

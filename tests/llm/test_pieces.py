@@ -37,6 +37,14 @@ def test_pieces_and_their_bytes_equal_the_library(rule, squeeze):
         assert found == [(p.id, p.begin, p.end) for p in library.encode(text, return_type="proto").pieces], text[:50]
 
 
+def test_rare_words_do_not_fill_the_memory():
+    with open(model_file(), "rb") as f:
+        encoder = pieces.Encoder(f.read())
+    for start in range(0, 300_000, 1000):
+        encoder.encode(" ".join(map(str, range(start, start + 1000))))
+    assert len(encoder.known) <= 210_000
+
+
 def test_documents_come_back_whole(spark):
     rows = [(i, text, "en") for i, text in enumerate(ODD[:-1])] + [(0, "again", None), (0, "again", None), (None, None, "en"), (99, "a long text " * 50_000, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
