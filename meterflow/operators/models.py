@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.codes import normalize_entity_code
+from meterflow.functions.numbers import asinh
 from meterflow.session import cut_lineage
 
 
@@ -26,7 +27,7 @@ def forecast_hourly_supply(hourly: DataFrame, horizon_start: str, horizon_end: s
     age = (F.unix_timestamp(start) - F.unix_timestamp("hour")) / 86400
     weight = F.pow(F.lit(2.0), -age / half_life_days)
     usable = F.col("supply").isNotNull() & ~F.isnan("supply")
-    level = F.sinh(F.try_divide(F.sum(F.when(usable, weight * F.asinh("supply"))), F.sum(F.when(usable, weight))))
+    level = F.sinh(F.try_divide(F.sum(F.when(usable, weight * asinh(F.col("supply")))), F.sum(F.when(usable, weight))))
     levels = (
         hourly.where(F.col("hour") < start).groupBy("building_code")
         .agg(F.count_distinct(F.to_date("hour")).alias("days"), F.coalesce(level, F.lit(0.0)).alias("forecast_supply"))
@@ -79,7 +80,7 @@ def daily_anomalies(ml_hourly: DataFrame, before) -> DataFrame:
         *(F.percentile(F.abs(F.col(c) - F.col(f"{c}_level")), 0.5).alias(f"{c}_spread") for c in BALANCES)
     )
     usual = levels.join(spreads, "building_code")
-    distance = [F.avg(F.abs(F.asinh((F.col(c) - F.col(f"{c}_level")) / (F.col(f"{c}_spread") + 1e-3)))).alias(c) for c in BALANCES]
+    distance = [F.avg(F.abs(asinh((F.col(c) - F.col(f"{c}_level")) / (F.col(f"{c}_spread") + 1e-3)))).alias(c) for c in BALANCES]
     return ml_hourly.join(usual, "building_code", "left").groupBy("building_code", F.to_date("ts").alias("day")).agg(*distance)
 
 

@@ -1,5 +1,6 @@
 """Learned jobs against their accuracy targets on real tables (held-out week / period)."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,6 +12,15 @@ from meterflow.operators import models
 from meterflow.plans.pipeline import Inputs, Pipeline
 
 
+def test_distances_stay_finite(spark):
+    # Made-up balances of one building that keeps its level but for a few spikes.
+    values = [10.0] * 20 + [-1e9, 1e200, float("-inf"), 10.0]
+    rows = [("A", dt.datetime(2025, 1, 1 + i), v, v, v) for i, v in enumerate(values)]
+    hourly = spark.createDataFrame(rows, "building_code string, ts timestamp, supply double, return double, loss double")
+    found = {r.day.day: r.supply for r in models.daily_anomalies(hourly, dt.datetime(2025, 2, 1)).collect()}
+    assert found[1] == 0 < found[21] < found[22] < found[23] < 1000
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_forecast_beats_seasonal_naive(spark, data_root, size):
     p = Pipeline.from_inputs(Inputs(spark, os.path.join(data_root, size)))
