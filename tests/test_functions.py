@@ -123,3 +123,24 @@ def test_business_time_zone(spark):
                    dt.datetime(2025, 4, 3, 21, 0)]
     day = one_col(spark, [dt.datetime(2025, 4, 3, 22, 0)], lambda c: truncate_local("day", c, "Europe/Moscow"), "timestamp")
     assert day == [dt.datetime(2025, 4, 3, 21, 0)]
+
+
+def test_each_different_label_of_a_batch_is_normalized_once(monkeypatch):
+    import unicodedata
+
+    import pyarrow as pa
+
+    from meterflow.functions import text
+
+    seen = []
+
+    class Counting:
+        @staticmethod
+        def normalize(form, label):
+            seen.append(label)
+            return unicodedata.normalize(form, label)
+
+    monkeypatch.setattr(text, "unicodedata", Counting)
+    assert text.nfkc.func(pa.array(["Дом №5", None, "Ⅷ", "Дом №5"])).to_pylist() == ["Дом No5", None, "VIII", "Дом No5"]
+    assert text.nfkc.func(pa.array([None, None], pa.string())).to_pylist() == [None, None]
+    assert seen == ["Дом №5", "Ⅷ"]
