@@ -11,6 +11,7 @@ from meterflow.plans import etl
 from meterflow.plans.backfill import backfill
 from meterflow.plans.pipeline import Inputs, Pipeline
 from meterflow.plans.warehouse import Warehouse
+from meterflow.session import cut_lineage, shared_root
 from meterflow.streaming.incremental import incremental_drop_stream
 
 
@@ -47,6 +48,18 @@ def test_replace_loads_is_idempotent_and_empties(spark, wh):
     assert rows(wh.read("staged"), ["load_id", "row_num", "value"]) == [("b", 1, 3.0)]
 
 
+def test_new_loads_are_written_once(spark, wh):
+    """Rows of loads that the table doesn't hold aren't staged in the shared folder first."""
+    staged = lambda: {f for f in os.listdir(os.path.join(shared_root(spark), "meterflow")) if f.startswith("stage-")}
+    t = cut_lineage(spark.createDataFrame([("a", 1), ("b", 1)], "load_id string, row_num int"))
+    before = staged()
+    wh.replace_loads("staged", t, t.select("load_id"))
+    assert staged() == before
+    # A replacement after that leaves each row once.
+    wh.replace_loads("staged", t, t.select("load_id"))
+    assert rows(wh.read("staged"), ["load_id", "row_num"]) == [("a", 1), ("b", 1)]
+
+
 def test_backfill_rejects_reversed_range(spark, data_root, wh):
     with pytest.raises(ValueError):
         backfill(wh, Inputs(spark, os.path.join(data_root, "sf0.001")), "2024-12-31", "2024-12-01")
