@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 from tests.helpers import listing, sheet_rows
 
-from meterflow.operators import core
+from meterflow.operators import core, parse
 from meterflow.operators.reports import incident_impact
 from meterflow.plans.corrections import apply_corrections
 from meterflow.plans.pipeline import Pipeline
@@ -118,3 +118,10 @@ def test_incident_cost_beyond_normal_loss(spark):
         (1, "A", "утечка", 2, 35.0, 2.5, 30.0), (3, "B", "x", 1, 1.0, None, None),
         (4, "B", None, 0, None, None, None), (5, None, "x", 0, None, None, None),
     ]
+
+
+def test_named_headers_are_cleaned_once_for_all_roles(spark):
+    rows = sheet_rows(spark, "/data/raw/2025-01-02/a.xlsx", [" Счётчик", "DATE", "time", "value", "счётчик", None], [["M-1", "02.01.2025", "3:00", "5", "M-2", "x"]])
+    cells = parse.role_cells(rows, {"meter": ["№", "счётчик"], "date": ["date"], "time": ["time"]})
+    assert cells.select("raw_meter", "raw_ts", "raw_value").first()[:] == ("M-1", "02.01.2025 3:00", "5")
+    assert cells._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
