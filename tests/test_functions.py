@@ -144,3 +144,12 @@ def test_each_different_label_of_a_batch_is_normalized_once(monkeypatch):
     assert text.nfkc.func(pa.array(["Дом №5", None, "Ⅷ", "Дом №5"])).to_pylist() == ["Дом No5", None, "VIII", "Дом No5"]
     assert text.nfkc.func(pa.array([None, None], pa.string())).to_pylist() == [None, None]
     assert seen == ["Дом №5", "Ⅷ"]
+
+
+def test_code_text_of_each_label():
+    import pyarrow as pa
+
+    from meterflow.functions import text
+
+    labels = pa.array([" Дом №5 ", None, "ИТП-1-2", "a_b — c", " ", "Дом №5"])
+    assert text.code_text.func(labels).to_pylist() == ["Дом_No5", None, "ИТП_1_2", "a_b_c", "", "Дом_No5"]
